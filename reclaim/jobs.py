@@ -309,3 +309,91 @@ def expand_beneficiaries(spark, root) -> DataFrame:
 
 def account_beneficiary(spark, root) -> DataFrame:
     return detail.account_beneficiary(review(spark, root))
+
+
+# ---------------------------------------------------------------- whole refresh
+
+def full_refresh(spark, root, location=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild every review table and the unknown-code audit; one row per written table."""
+    from reclaim.plans.refresh import refresh
+    return refresh(spark, root, location, as_of).drop("resumed")
+
+
+def resume_refresh(spark, root, location, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Finish a stopped refresh in ``location``: skip tables committed for the same as_of, rebuild the rest."""
+    from reclaim.plans.refresh import refresh
+    return refresh(spark, root, location, as_of, resume=True)
+
+
+# ---------------------------------------------------------------- sinks and audits
+
+def _fund_position_extract_schema():
+    from reclaim.sources.sinks import field
+    return [
+        field("acct_id", "decimal(15,0)", "Account identifier"),
+        field("vast_acct_no", "bigint", "Fund account number at the transfer agent"),
+        field("port_id", "string", "Fund identifier"),
+        field("book_shr_qy", "decimal(20,8)", "Book-entry share quantity"),
+        field("iss_shr_qy", "decimal(20,8)", "Issued (certificate) share quantity"),
+        field("status_cd", "string", "Position status code as delivered"),
+    ]
+
+
+def conform_to_schema(spark, root) -> DataFrame:
+    """Fund positions narrowed to the declared extract schema: typed, ordered, commented; overflow fails."""
+    from reclaim.sources.sinks import conform_to_schema as conform
+    return conform(read_source(spark, root, "fund_position"), _fund_position_extract_schema())
+
+
+def write_snapshot(spark, root, location=None, name="fund_position_snapshot", as_of=DEFAULT_AS_OF,
+                   append=False) -> DataFrame:
+    """Fund positions written as a named snapshot stamped with ``as_of`` and read back."""
+    from reclaim.sources.sinks import TableStore, default_location
+    from reclaim.sources.sinks import write_snapshot as write
+    store = TableStore(spark, location or default_location(spark, "snapshots"))
+    return write(store, name, read_source(spark, root, "fund_position"), as_of, append=append)
+
+
+def source_quality_audit(spark, root, location=None) -> DataFrame:
+    """Counts of rows failing basic checks per source; failing rows quarantined in the store."""
+    from reclaim.plans.audits import source_quality_audit as audit
+    from reclaim.sources.sinks import TableStore, default_location
+    store = TableStore(spark, location or default_location(spark, "quality"))
+    return audit(Review(Sources(spark, root, trimmed=False)), store)
+
+
+# ---------------------------------------------------------------- reports and graphs
+
+def balance_by_state(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from reclaim.plans.reports import balance_by_state as report
+    return report(review(spark, root, as_of))
+
+
+def accounts_without_recent_contact(spark, root, since="2021-02-01", as_of=DEFAULT_AS_OF) -> DataFrame:
+    from reclaim.plans.reports import accounts_without_recent_contact as report
+    return report(review(spark, root, as_of), since)
+
+
+def approx_distinct_owners_by_state(spark, root) -> DataFrame:
+    from reclaim.plans.reports import approx_distinct_owners_by_state as report
+    return report(review(spark, root))
+
+
+def approx_balance_quantiles_by_state(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from reclaim.plans.reports import approx_balance_quantiles_by_state as report
+    return report(review(spark, root, as_of))
+
+
+def learned_state_from_zip(spark, root) -> DataFrame:
+    from reclaim.plans.reports import learned_state_from_zip as model
+    return model(review(spark, root))
+
+
+def shared_owner_groups(spark, root) -> DataFrame:
+    from reclaim.plans.graphs import shared_owner_groups as groups
+    return groups(review(spark, root))
+
+
+def predecessor_chain_established_date(spark, root) -> DataFrame:
+    from reclaim.plans.graphs import predecessor_chain_established_date as chain
+    return chain(review(spark, root))
