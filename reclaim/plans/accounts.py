@@ -23,8 +23,9 @@ FUND_SERVICES = (8, 38)
 EXCLUDING_SERVICE = 65
 DETAIL_TYPES = ("TA", "VBA", "VBS")
 
-_AGREEMENT_ORDER = [F.col("efftv_end_dt").desc_nulls_last(), F.col("efftv_bgn_dt").desc_nulls_last(),
-                    F.col("sag_id").desc()]
+def _agreement_order():
+    """Latest end, then latest begin (nulls lowest), then greatest agreement id."""
+    return [F.col("efftv_end_dt").desc_nulls_last(), F.col("efftv_bgn_dt").desc_nulls_last(), F.col("sag_id").desc()]
 
 
 # ---------------------------------------------------------------- edges
@@ -67,7 +68,7 @@ def account_agreements(r: Review, services=REVIEW_SERVICES) -> DataFrame:
 def current_agreement(r: Review, services=REVIEW_SERVICES) -> DataFrame:
     """One agreement per account: latest end, then latest begin (nulls lowest), then greatest id."""
     return r.memo(f"current_agreement{tuple(services)}",
-                  lambda: first_per_key(account_agreements(r, services), ["acct_id"], _AGREEMENT_ORDER))
+                  lambda: first_per_key(account_agreements(r, services), ["acct_id"], _agreement_order()))
 
 
 def account_status(r: Review) -> DataFrame:

@@ -21,7 +21,8 @@ from reclaim.plans.owners import owners_as_of
 SUMMARY_LABELS = {"PHONE": "BASIC", "CLAM": "BASIC", "IN_PERSON": "BASIC",
                   "TAX_FORM_1099": "TAX_FORM", "TAX_FORM_1042S": "TAX_FORM"}
 
-_LATEST = [F.col("last_contact_ts").desc_nulls_last(), F.col("contact_desc").asc_nulls_last()]
+def _latest():
+    return [F.col("last_contact_ts").desc_nulls_last(), F.col("contact_desc").asc_nulls_last()]
 
 
 def summary_type(c):
@@ -67,7 +68,7 @@ def related_candidates(r: Review, contacts: DataFrame) -> DataFrame:
     prim = _primary_owners(r)
     per_party = prim.join(contacts, "acct_id")
     # best two accounts per (party, type); an account appears once per (party, type)
-    top2 = top_per_key(per_party, ["po_id", "contact_type"], _LATEST, 2, "slot")
+    top2 = top_per_key(per_party, ["po_id", "contact_type"], _latest(), 2, "slot")
     best = top2.groupBy("po_id", "contact_type").agg(
         *[F.max(F.when(F.col("slot") == k, F.col(c))).alias(f"{c}_{k}")
           for k in (1, 2) for c in ("acct_id", *EVENT_COLUMNS) if c != "contact_type"])
