@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,7 @@ class Review:
         self.window_delay_days = window_delay_days
         self.rules = Rules(sources["code_rule"])
         self._memo: dict[str, DataFrame] = {}
+        self._stage_root: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.sources[name]
@@ -40,18 +42,33 @@ class Review:
         return self._memo[name]
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Like ``memo`` for a stage many later stages read: its result is checkpointed
-        into the session's checkpoint folder, so later plans start from stored rows
-        instead of repeating (and re-planning) the whole upstream lineage.  Without a
-        checkpoint folder, or with ``cut_lineage`` off, the stage stays lazy.
+        """Like ``memo`` for a stage that many later stages read.
+
+        The stage is written once as Parquet under the session's shared checkpoint
+        folder and read back, so later plans start from stored rows instead of
+        repeating (and re-planning) the whole upstream lineage, a lost executor
+        recomputes nothing upstream, and the planner sees the stage's real size
+        when choosing join strategies.  Without a checkpoint folder, or with
+        ``cut_lineage`` off, the stage stays lazy.
         """
         def cut():
             df = build()
-            if self.cut_lineage and self.spark.sparkContext.getCheckpointDir():
-                return df.checkpoint(eager=True)
-            return df
+            folder = self._stage_folder()
+            if not self.cut_lineage or folder is None:
+                return df
+            path = f"{folder}/{name}"
+            df.write.mode("errorifexists").parquet(path)
+            return self.spark.read.parquet(path)
         return self.memo(name, cut)
 
+    def _stage_folder(self) -> str | None:
+        if self._stage_root is None:
+            base = self.spark.conf.get("spark.checkpoint.dir", None) or self.spark.sparkContext.getCheckpointDir()
+            if not base:
+                return None
+            self._stage_root = f"{base.rstrip('/')}/reclaim-stages/{uuid.uuid4().hex}"
+        return self._stage_root
+
     def provide(self, name: str, df: DataFrame) -> None:
         """Use ``df`` as the stage ``name`` (for example a table already written and read back)."""
         self._memo[name] = df
