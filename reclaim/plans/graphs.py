@@ -25,18 +25,18 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
     return df
 
 
-def shared_owner_groups(r: Review) -> DataFrame:
-    """Connected components of base accounts linked by shared primary owners.
+def label_components(edges: DataFrame) -> DataFrame:
+    """Connected components of accounts joined through shared parties.
 
-    Label propagation over the bipartite account-party graph: each party takes the
-    smallest label of its accounts, each account the smallest label of its parties,
-    until no label changes.  Every round is two grouped minimums (partial on the map
-    side), so a party with very many accounts is reduced inside each task rather
-    than collected in one place; rounds grow with the component diameter.
+    ``edges`` holds (acct_id, po_id) pairs.  Label propagation over the bipartite
+    account-party graph: each party takes the smallest label of its accounts, each
+    account the smallest label of its parties, until no label changes.  Every
+    round is two grouped minimums (partial on the map side), so a party with very
+    many accounts is reduced inside each task rather than collected in one place;
+    rounds grow with the component diameter, not the component size.
+    Returns (acct_id, group_id, group_size), group_id being the smallest account id.
     """
-    edges = owners_as_of(r).where(F.col("po_role_cd") == "PRRT").select("acct_id", "po_id").distinct()
-    edges = edges.join(base_accounts(r).select("acct_id"), "acct_id", "left_semi")
-    edges = _cut(edges, 0)
+    edges = _cut(edges.select("acct_id", "po_id").distinct(), 0)
     labels = edges.select("acct_id").distinct().withColumn("group_id", F.col("acct_id"))
     for i in range(1, MAX_ROUNDS + 1):
         party = edges.join(labels, "acct_id").groupBy("po_id").agg(F.min("group_id").alias("p_label"))
@@ -48,11 +48,18 @@ def shared_owner_groups(r: Review) -> DataFrame:
         if changed == 0:
             break
     else:
-        raise RuntimeError("shared owner groups did not converge")
+        raise RuntimeError("account groups did not converge")
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
     return labels.join(sizes, "group_id").select("acct_id", "group_id", "group_size")
 
 
+def shared_owner_groups(r: Review) -> DataFrame:
+    """Households: base accounts connected through shared primary owners, transitively."""
+    edges = owners_as_of(r).where(F.col("po_role_cd") == "PRRT").select("acct_id", "po_id")
+    edges = edges.join(base_accounts(r).select("acct_id"), "acct_id", "left_semi")
+    return label_components(edges)
+
+
 def predecessor_chain_established_date(r: Review) -> DataFrame:
     """Established date over the whole predecessor chain of each base account.
 
