@@ -2,7 +2,7 @@
 
 The latest price date and the latest snapshot are table-wide scalars.  They are
 expressed as scalar subqueries, which Spark evaluates once and folds into the
-filter as a literal, so nothing passes through the driver and partition pruning
+filter as a literal, so no rows pass through Spark's driver and partition pruning
 on the snapshot id stays possible.
 """
 
