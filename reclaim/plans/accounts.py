@@ -184,53 +184,63 @@ def resolve_links(r: Review) -> DataFrame:
 
 
 # ---------------------------------------------------------------- attributes
+#
+# Each attribute is a keyed lookup (by account or by agreement) joined once onto a
+# frame of resolved accounts.  The base table applies all of them to one frame, so
+# the resolved accounts are shuffled once per lookup rather than once per lookup and
+# again to join the lookups back together.
+
+def _brokerage_numbers(r: Review) -> DataFrame:
+    """(acct_id, brokerage_acct_no): smallest first-8-characters of a type-9 alternate id."""
+    ids = r["account"].select("acct_id", F.inline("altn_ids")).where(
+        (F.col("acct_altn_id_cd") == 9) & F.col("asgnmt_val").isNotNull())
+    return ids.groupBy("acct_id").agg(F.min(F.substring(strip("asgnmt_val"), 1, 8)).alias("brokerage_acct_no"))
+
+
+def with_brokerage_number(r: Review, df: DataFrame) -> DataFrame:
+    return df.join(_brokerage_numbers(r), "acct_id", "left")
+
 
 def brokerage_number(r: Review) -> DataFrame:
     """The first 8 characters of the account's type-9 alternate id (the smallest if several)."""
-    def build():
-        ids = r["account"].select("acct_id", F.inline("altn_ids")).where(
-            (F.col("acct_altn_id_cd") == 9) & F.col("asgnmt_val").isNotNull())
-        nums = ids.groupBy("acct_id").agg(F.min(F.substring(strip("asgnmt_val"), 1, 8)).alias("brokerage_acct_no"))
-        base = resolve_links(r).select("acct_id")
-        return base.join(nums, "acct_id", "left")
-    return r.memo("brokerage_number", build)
+    return with_brokerage_number(r, resolve_links(r).select("acct_id")).select("acct_id", "brokerage_acct_no")
 
 
 _REG_LINES = [f"rgstrn_ln_{i}_tx" for i in range(1, 7)]
 _PLACE = ["city_nm", "ste_cd", "zip_cd", "zip_plus_4_cd", "cntry_cd"]
+REGISTRATION_COLUMNS = ["rgstrn_no_of_nm_lns", *_REG_LINES, *[f"rgstrn_{c}" for c in _PLACE], "rgstrn_fogn_addr_fl"]
+
+
+def with_registration_address(r: Review, df: DataFrame) -> DataFrame:
+    """Registration name lines and place from the alternate agreement: fund registration for TA and
+    linked VBS accounts, brokerage registration for the others; strings trimmed."""
+    agr = r["agreement"].select(F.col("sag_id").alias("reg_sag_id"), "brk_rgstrn", "fund_rgstrn")
+    j = df.join(agr, F.col("altn_sag_id") == F.col("reg_sag_id"), "left")
+    use_fund = (F.col("account_type") == "TA") | ((F.col("account_type") == "VBS") & F.col("ta_acct_id").isNotNull())
+
+    def pick(field, fund_has=True):
+        b = F.col("brk_rgstrn").getField(field)
+        f = F.col("fund_rgstrn").getField(field) if fund_has else F.lit(None).cast("string")
+        if field != "no_of_nm_lns":
+            b, f = strip(b), strip(f)
+        return F.when(use_fund, f).otherwise(b)
+
+    cols = [pick("no_of_nm_lns").alias("rgstrn_no_of_nm_lns")]
+    cols += [pick(c).alias(c) for c in _REG_LINES]
+    cols += [pick(c, fund_has=False).alias(f"rgstrn_{c}") for c in _PLACE]
+    cols += [pick("fogn_addr_fl").alias("rgstrn_fogn_addr_fl")]
+    return j.select(*df.columns, *cols)
 
 
 def registration_address(r: Review) -> DataFrame:
     """Registration name lines and place from the fund or brokerage registration of the alternate agreement."""
-    def build():
-        res = resolve_links(r).select("acct_id", "account_type", "altn_sag_id", "ta_acct_id")
-        agr = r["agreement"].select(F.col("sag_id").alias("reg_sag_id"), "brk_rgstrn", "fund_rgstrn")
-        j = res.join(agr, res["altn_sag_id"] == agr["reg_sag_id"], "left")
-        use_fund = (F.col("account_type") == "TA") | (
-            (F.col("account_type") == "VBS") & F.col("ta_acct_id").isNotNull())
-        fund, brk = F.col("fund_rgstrn"), F.col("brk_rgstrn")
-
-        def pick(field, fund_has=True):
-            b = brk.getField(field)
-            if field != "no_of_nm_lns":
-                b = strip(b)
-            if not fund_has:
-                return F.when(use_fund, F.lit(None).cast("string")).otherwise(b)
-            f = fund.getField(field)
-            if field != "no_of_nm_lns":
-                f = strip(f)
-            return F.when(use_fund, f).otherwise(b)
-
-        cols = [pick("no_of_nm_lns").alias("rgstrn_no_of_nm_lns")]
-        cols += [pick(c).alias(c) for c in _REG_LINES]
-        cols += [pick(c, fund_has=False).alias(f"rgstrn_{c}") for c in _PLACE]
-        cols += [pick("fogn_addr_fl").alias("rgstrn_fogn_addr_fl")]
-        return j.select("acct_id", *cols)
-    return r.memo("registration_address", build)
+    res = resolve_links(r).select("acct_id", "account_type", "altn_sag_id", "ta_acct_id")
+    return with_registration_address(r, res).select("acct_id", *REGISTRATION_COLUMNS)
 
 
 _STREET = ["st_addr_1_tx", "st_addr_2_tx", "st_addr_3_tx", "st_addr_4_tx",
            "city_nm", "ste_cd", "zip_cd", "zip_plus_4_cd", "cntry_cd", "fogn_addr_fl"]
+STREET_COLUMNS = _STREET
 
 
 def current_postal_addresses(r: Review) -> DataFrame:
@@ -243,37 +253,52 @@ def current_postal_addresses(r: Review) -> DataFrame:
     return r.memo("current_postal_addresses", build)
 
 
-def street_address(r: Review) -> DataFrame:
-    """The current valid registered street address through the alternate agreement's latest address link."""
+def registered_addresses(r: Review) -> DataFrame:
+    """(reg_addr_sag_id, street columns): each agreement's latest valid registered address link, resolved to
+    that address's current postal version."""
     def build():
-        res = resolve_links(r).select("acct_id", "altn_sag_id")
-        needed = res.select(F.col("altn_sag_id").alias("sag_id")).distinct()
-        links = r["agreement"].join(needed, "sag_id", "left_semi").select("sag_id", F.inline("addr_links")).where(
+        links = r["agreement"].select("sag_id", F.inline("addr_links")).where(
             (strip("rlshp_typ_cd") == "RGST") & (strip("addr_status_cd") == "VALD"))
         link = first_per_key(links, ["sag_id"], [F.col("lst_updtd_ts").desc_nulls_last(), F.col("addr_id").desc()])
-        link = link.select(F.col("sag_id").alias("link_sag_id"), F.col("addr_id").alias("link_addr_id"))
         addr = current_postal_addresses(r).drop("lst_updtd_ts")
-        j = res.join(link, res["altn_sag_id"] == link["link_sag_id"], "left")
-        j = j.join(addr, j["link_addr_id"] == addr["addr_id"], "left")
-        return j.select("acct_id", *_STREET)
-    return r.memo("street_address", build)
+        j = link.select(F.col("sag_id").alias("reg_addr_sag_id"), F.col("addr_id").alias("link_addr_id"))
+        j = j.join(addr, F.col("link_addr_id") == F.col("addr_id"), "left")
+        return j.select("reg_addr_sag_id", *_STREET)
+    return r.memo("registered_addresses", build)
+
+
+def with_street_address(r: Review, df: DataFrame) -> DataFrame:
+    addr = registered_addresses(r)
+    return df.join(addr, F.col("altn_sag_id") == F.col("reg_addr_sag_id"), "left").drop("reg_addr_sag_id")
+
+
+def street_address(r: Review) -> DataFrame:
+    """The current valid registered street address through the alternate agreement's latest address link."""
+    res = resolve_links(r).select("acct_id", "altn_sag_id")
+    return with_street_address(r, res).select("acct_id", *_STREET)
+
+
+def _registration_codes(r: Review) -> DataFrame:
+    """(code_sag_id, rgstrn_typ_cd) for the own agreements of VBA (brokerage code) and TA (fund code) accounts."""
+    base = resolve_links(r)
+    agr = r["agreement"].select(F.col("sag_id").alias("own_sag_id"), "brk_rgstrn", "fund_rgstrn")
+    own = base.where(F.col("account_type").isin("VBA", "TA")).select("sag_id", "account_type")
+    codes = own.join(agr, F.col("sag_id") == F.col("own_sag_id")).select(
+        F.col("sag_id").alias("code_sag_id"),
+        F.when(F.col("account_type") == "VBA", strip(F.col("brk_rgstrn.rgstrn_typ_cd")))
+         .otherwise(strip(F.col("fund_rgstrn.rgstrn_typ_cd"))).alias("code"))
+    return codes.where(F.col("code").isNotNull()).groupBy("code_sag_id").agg(F.min("code").alias("rgstrn_typ_cd"))
+
+
+def with_registration_type(r: Review, df: DataFrame) -> DataFrame:
+    codes = _registration_codes(r)
+    return df.join(codes, F.col("altn_sag_id") == F.col("code_sag_id"), "left").drop("code_sag_id")
 
 
 def registration_type(r: Review) -> DataFrame:
     """Registration type code via the alternate agreement; linked VBS accounts inherit their fund account's."""
-    def build():
-        base = resolve_links(r)
-        agr = r["agreement"].select(F.col("sag_id").alias("own_sag_id"), "brk_rgstrn", "fund_rgstrn")
-        own = base.where(F.col("account_type").isin("VBA", "TA")).select("sag_id", "account_type")
-        codes = own.join(agr, own["sag_id"] == agr["own_sag_id"]).select(
-            F.col("sag_id").alias("code_sag_id"),
-            F.when(F.col("account_type") == "VBA", strip(F.col("brk_rgstrn.rgstrn_typ_cd")))
-             .otherwise(strip(F.col("fund_rgstrn.rgstrn_typ_cd"))).alias("code"))
-        codes = codes.where(F.col("code").isNotNull()).groupBy("code_sag_id").agg(
-            F.min("code").alias("rgstrn_typ_cd"))
-        j = base.join(codes, base["altn_sag_id"] == codes["code_sag_id"], "left")
-        return j.select("acct_id", "rgstrn_typ_cd")
-    return r.memo("registration_type", build)
+    res = resolve_links(r).select("acct_id", "altn_sag_id")
+    return with_registration_type(r, res).select("acct_id", "rgstrn_typ_cd")
 
 
 def _min_start(df: DataFrame, key: str) -> DataFrame:
@@ -294,59 +319,70 @@ def predecessor_pairs(r: Review) -> DataFrame:
     return r.memo("predecessor_pairs", build)
 
 
-def established_date(r: Review) -> DataFrame:
-    """Earliest start among own fund and brokerage positions and predecessors' fund positions.
+def _established_dates(r: Review) -> DataFrame:
+    """(acct_id, acct_estab_dt) over accounts with any candidate start; null when a candidate is null.
 
-    Null if any candidate start is null or there is none.  One hop only.  Starts are
-    reduced per account before the predecessor join, so the join is one row per pair.
+    Starts are reduced per account before the predecessor join, so that join is one row per pair.
     """
-    def build():
-        fund = _min_start(r["fund_position"], "acct_id")
-        brk = _min_start(r["brokerage_position"], "acct_id")
-        pairs = predecessor_pairs(r)
-        pred = pairs.join(fund.withColumnRenamed("acct_id", "pred_acct_id"), "pred_acct_id").select(
-            "acct_id", "first_bgn", "has_null")
-        cands = fund.unionByName(brk).unionByName(pred)
-        agg = cands.groupBy("acct_id").agg(F.min("first_bgn").alias("first_bgn"),
-                                           F.max("has_null").alias("has_null"))
-        base = resolve_links(r).select("acct_id")
-        j = base.join(agg, "acct_id", "left")
-        return j.select("acct_id", F.when(F.col("has_null") == 0, F.col("first_bgn")).alias("acct_estab_dt"))
-    return r.memo("established_date", build)
+    fund = _min_start(r["fund_position"], "acct_id")
+    brk = _min_start(r["brokerage_position"], "acct_id")
+    pred = predecessor_pairs(r).join(fund.withColumnRenamed("acct_id", "pred_acct_id"), "pred_acct_id").select(
+        "acct_id", "first_bgn", "has_null")
+    agg = fund.unionByName(brk).unionByName(pred).groupBy("acct_id").agg(
+        F.min("first_bgn").alias("first_bgn"), F.max("has_null").alias("has_null"))
+    return agg.select("acct_id", F.when(F.col("has_null") == 0, F.col("first_bgn")).alias("acct_estab_dt"))
+
+
+def with_established_date(r: Review, df: DataFrame) -> DataFrame:
+    return df.join(_established_dates(r), "acct_id", "left")
+
+
+def established_date(r: Review) -> DataFrame:
+    """Earliest start among own fund and brokerage positions and predecessors' fund positions; one hop."""
+    return with_established_date(r, resolve_links(r).select("acct_id")).select("acct_id", "acct_estab_dt")
 
 
 def _status_rank(is_rpo, is_esch):
     return F.when(is_rpo, 0).when(is_esch, 1).otherwise(2)
 
 
+def _latest_flags(rows: DataFrame, as_of, prefix: str) -> DataFrame:
+    """Per account: flags of its latest-ending row (ties: returned mail, escheated, other; then earliest begin)."""
+    latest = first_per_key(rows, ["acct_id"], [
+        F.col("end").desc_nulls_last(), _status_rank(F.col("is_rpo"), F.col("is_esch")).asc(),
+        F.col("bgn").asc_nulls_last()])
+    live = F.coalesce(active_at(F.col("bgn"), F.col("end"), as_of), F.lit(False))
+    return latest.select(
+        F.col("acct_id").alias(f"{prefix}_acct_id"),
+        (live & F.coalesce(F.col("is_rpo"), F.lit(False))).alias(f"{prefix}_rpo"),
+        (live & F.coalesce(F.col("is_esch"), F.lit(False))).alias(f"{prefix}_esch"))
+
+
+def with_indicators(r: Review, df: DataFrame) -> DataFrame:
+    """Returned-mail and escheated flags: fund positions decide for TA accounts, restrictions for the others."""
+    st = normalize_status("status_cd")
+    fund = r["fund_position"].select(
+        "acct_id", F.col("efftv_bgn_dt").alias("bgn"), F.col("efftv_end_dt").alias("end"),
+        (st == 4).alias("is_rpo"), (st == 5).alias("is_esch"))
+    code = strip("rstrn_typ_cd")
+    rstr = r["account"].select("acct_id", F.inline("restrictions")).select(
+        "acct_id", F.col("efftv_bgn_ts").alias("bgn"), F.col("efftv_end_ts").alias("end"),
+        (code == "RPO").alias("is_rpo"), (code == "ESCH").alias("is_esch"))
+    f = _latest_flags(fund, r.as_of, "f")
+    g = _latest_flags(rstr, r.as_of, "g")
+    j = df.join(f, F.col("acct_id") == F.col("f_acct_id"), "left").join(g, F.col("acct_id") == F.col("g_acct_id"), "left")
+    is_ta = F.col("account_type") == "TA"
+    rpo = F.when(is_ta, F.col("f_rpo")).otherwise(F.col("g_rpo"))
+    esch = F.when(is_ta, F.col("f_esch")).otherwise(F.col("g_esch"))
+    return j.select(*df.columns,
+                    F.when(F.coalesce(rpo, F.lit(False)), "Y").otherwise("N").alias("rpo_indicator"),
+                    F.when(F.coalesce(esch, F.lit(False)), "Y").otherwise("N").alias("escheated_indicator"))
+
+
 def attach_indicators(r: Review) -> DataFrame:
     """Returned-mail and escheated flags from each base account's latest-ending position or restriction."""
-    def build():
-        base = resolve_links(r).select("acct_id", "account_type")
-        ta_ids = base.where(F.col("account_type") == "TA").select("acct_id")
-        other_ids = base.where(F.col("account_type") != "TA").select("acct_id")
-        st = normalize_status("status_cd")
-        fund = r["fund_position"].join(ta_ids, "acct_id", "left_semi").select(
-            "acct_id", F.col("efftv_bgn_dt").alias("bgn"), F.col("efftv_end_dt").alias("end"),
-            (st == 4).alias("is_rpo"), (st == 5).alias("is_esch"))
-        code = strip("rstrn_typ_cd")
-        rstr = r["account"].join(other_ids, "acct_id", "left_semi").select(
-            "acct_id", F.inline("restrictions")).select(
-            "acct_id", F.col("efftv_bgn_ts").alias("bgn"), F.col("efftv_end_ts").alias("end"),
-            (code == "RPO").alias("is_rpo"), (code == "ESCH").alias("is_esch"))
-        rows = fund.unionByName(rstr)
-        latest = first_per_key(rows, ["acct_id"], [
-            F.col("end").desc_nulls_last(), _status_rank(F.col("is_rpo"), F.col("is_esch")).asc(),
-            F.col("bgn").asc_nulls_last()])
-        live = F.coalesce(active_at(F.col("bgn"), F.col("end"), r.as_of), F.lit(False))
-        flags = latest.select(
-            "acct_id",
-            F.when(live & F.coalesce(F.col("is_rpo"), F.lit(False)), "Y").otherwise("N").alias("rpo_indicator"),
-            F.when(live & F.coalesce(F.col("is_esch"), F.lit(False)), "Y").otherwise("N").alias("escheated_indicator"))
-        j = base.select("acct_id").join(flags, "acct_id", "left")
-        return j.select("acct_id", F.coalesce("rpo_indicator", F.lit("N")).alias("rpo_indicator"),
-                        F.coalesce("escheated_indicator", F.lit("N")).alias("escheated_indicator"))
-    return r.memo("attach_indicators", build)
+    return with_indicators(r, resolve_links(r).select("acct_id", "account_type")).select(
+        "acct_id", "rpo_indicator", "escheated_indicator")
 
 
 def fund_status_indicators(r: Review) -> DataFrame:
@@ -376,17 +412,19 @@ BASE_COLUMNS = [
 ]
 
 
+def build_account_base(r: Review) -> DataFrame:
+    """One row per base account with every attribute, each lookup joined once by its own key."""
+    j = resolve_links(r).withColumn(
+        "open_clsd_cd", F.when(F.col("efftv_end_dt") > r.as_of, "OPEN").otherwise("CLOSED"))
+    for add in (with_brokerage_number, with_registration_address, with_street_address, with_registration_type,
+                with_established_date, with_indicators):
+        j = add(r, j)
+    return j.select(*BASE_COLUMNS)
+
+
 def account_base(r: Review) -> DataFrame:
-    """One row per base account with every attribute; each lookup is one row per account, so joins keep the count."""
-    def build():
-        res = resolve_links(r).withColumn(
-            "open_clsd_cd", F.when(F.col("efftv_end_dt") > r.as_of, "OPEN").otherwise("CLOSED"))
-        j = res
-        for part in (brokerage_number(r), registration_address(r), street_address(r), registration_type(r),
-                     established_date(r), attach_indicators(r)):
-            j = j.join(part, "acct_id", "left")
-        return j.select(*BASE_COLUMNS)
-    return r.memo("account_base", build)
+    """The account base, staged: later tables (detail, reports) start from its stored rows."""
+    return r.stage("account_base", lambda: build_account_base(r))
 
 
 def stage_counts(r: Review) -> DataFrame:

@@ -78,9 +78,13 @@ def client_events(r: Review) -> DataFrame:
     return calls.unionByName(web_logons(r))
 
 
+def build_client_contact_event(r: Review) -> DataFrame:
+    return latest_contact(client_events(r), "clnt_po_id")
+
+
 def client_contact_event(r: Review) -> DataFrame:
-    """Latest contact per client and contact type."""
-    return r.stage("client_contact_event", lambda: latest_contact(client_events(r), "clnt_po_id"))
+    """Latest contact per client and contact type (staged)."""
+    return r.stage("client_contact_event", lambda: build_client_contact_event(r))
 
 
 # ---------------------------------------------------------------- account level
@@ -177,10 +181,13 @@ def transaction_events(r: Review) -> DataFrame:
     return r.memo("transaction_events", build)
 
 
+def build_account_contact_event(r: Review) -> DataFrame:
+    return latest_contact(union_all_columns(suppress_in_windows(r), transaction_events(r)), "acct_id")
+
+
 def account_contact_event(r: Review) -> DataFrame:
-    """Latest tax-form and transaction contact per account and contact type."""
-    return r.stage("account_contact_event", lambda: latest_contact(
-        union_all_columns(suppress_in_windows(r), transaction_events(r)), "acct_id"))
+    """Latest tax-form and transaction contact per account and contact type (staged)."""
+    return r.stage("account_contact_event", lambda: build_account_contact_event(r))
 
 
 def unknown_codes(r: Review) -> DataFrame:

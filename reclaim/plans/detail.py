@@ -14,18 +14,9 @@ from pyspark.sql import functions as F
 from reclaim.functions.address import last_non_blank, line_state
 from reclaim.functions.codes import client_owned, is_digits, strip
 from reclaim.operators.ranking import first_per_key
-from reclaim.plans.accounts import (
-    DETAIL_TYPES,
-    account_base,
-    account_edges,
-    base_accounts,
-    brokerage_number,
-    registration_address,
-    resolve_links,
-    street_address,
-)
+from reclaim.plans.accounts import DETAIL_TYPES, account_base, account_edges, base_accounts, resolve_links
 from reclaim.plans.context import Review
-from reclaim.plans.holdings import account_balance
+from reclaim.plans.holdings import with_balance
 from reclaim.plans.owners import EDELIVERY_FEATURES, SLOT_FIELDS, pivot_owners
 from reclaim.plans.summary import account_contact_summary
 
@@ -51,80 +42,96 @@ def detail_accounts(r: Review) -> DataFrame:
     return resolve_links(r).where(F.col("account_type").isin(*DETAIL_TYPES))
 
 
+def _detail_base(r: Review) -> DataFrame:
+    """Account base rows of the detail types; they carry registration and street columns already."""
+    return account_base(r).where(F.col("account_type").isin(*DETAIL_TYPES))
+
+
+def address_line_columns() -> list:
+    """Seven mailing lines and the place fields, as projections over registration and street columns.
+
+    Unlinked VBS accounts use their registration's six lines and place.  Others put
+    the n registration name lines first (n null as 0), then street lines.
+    """
+    unlinked_vbs = (F.col("account_type") == "VBS") & F.col("ta_acct_id").isNull()
+    n = F.coalesce(F.col("rgstrn_no_of_nm_lns"), F.lit(0))
+    reg = F.array(*[F.col(f"rgstrn_ln_{i}_tx") for i in range(1, 7)])
+    st = F.array(*[F.col(f"st_addr_{i}_tx") for i in range(1, 5)])
+    cols = [F.col("rgstrn_no_of_nm_lns").alias("no_of_nm_lns")]
+    for i in range(1, 8):
+        mixed = (F.when((F.lit(i) <= n) & (F.lit(i) <= 6), F.get(reg, F.lit(i - 1)))
+                 .when((F.lit(i) - n >= 1) & (F.lit(i) - n <= 4), F.get(st, F.lit(i) - n - 1)))
+        own = F.col(f"rgstrn_ln_{i}_tx") if i <= 6 else F.lit(None).cast("string")
+        cols.append(F.when(unlinked_vbs, own).otherwise(mixed).alias(f"addr_ln_{i}"))
+    cols += [F.when(unlinked_vbs, F.col(f"rgstrn_{c}")).otherwise(F.col(c)).alias(c) for c in PLACE_COLUMNS]
+    return cols
+
+
+def with_address_lines(df: DataFrame) -> DataFrame:
+    keep = [c for c in ("acct_id", "account_type") if c in df.columns]
+    extra = [c for c in df.columns if c not in keep and c not in LINE_COLUMNS and c not in PLACE_COLUMNS
+             and c != "no_of_nm_lns"]
+    return df.select(*keep, *extra, *address_line_columns())
+
+
 def address_lines(r: Review) -> DataFrame:
     """Seven mailing lines and the place fields per detail account."""
-    def build():
-        acc = detail_accounts(r).select("acct_id", "account_type", "ta_acct_id")
-        j = acc.join(registration_address(r), "acct_id", "left").join(street_address(r), "acct_id", "left")
-        unlinked_vbs = (F.col("account_type") == "VBS") & F.col("ta_acct_id").isNull()
-        n = F.coalesce(F.col("rgstrn_no_of_nm_lns"), F.lit(0))
-        reg = F.array(*[F.col(f"rgstrn_ln_{i}_tx") for i in range(1, 7)])
-        st = F.array(*[F.col(f"st_addr_{i}_tx") for i in range(1, 5)])
-        lines = []
-        for i in range(1, 8):
-            mixed = (F.when((F.lit(i) <= n) & (F.lit(i) <= 6), F.get(reg, F.lit(i - 1)))
-                     .when((F.lit(i) - n >= 1) & (F.lit(i) - n <= 4), F.get(st, F.lit(i) - n - 1)))
-            own = F.col(f"rgstrn_ln_{i}_tx") if i <= 6 else F.lit(None).cast("string")
-            lines.append(F.when(unlinked_vbs, own).otherwise(mixed).alias(f"addr_ln_{i}"))
-        place = [F.when(unlinked_vbs, F.col(f"rgstrn_{c}")).otherwise(F.col(c)).alias(c) for c in PLACE_COLUMNS]
-        return j.select("acct_id", F.col("rgstrn_no_of_nm_lns").alias("no_of_nm_lns"), *lines, *place)
-    return r.memo("address_lines", build)
-
-
-def _jurisdiction_parts(r: Review) -> DataFrame:
-    """Address lines with the inputs of the four state rules, valid codes checked by broadcast joins."""
-    acc = detail_accounts(r).select("acct_id", "account_type")
-    addr = address_lines(r).join(acc, "acct_id")
+    return with_address_lines(_detail_base(r)).select("acct_id", "no_of_nm_lns", *LINE_COLUMNS, *PLACE_COLUMNS)
+
+
+def with_jurisdiction(r: Review, df: DataFrame) -> DataFrame:
+    """Adds derived_ste_cd and state_rule (1 to 4) to a frame of address lines and account types.
+
+    Valid codes come from the rule table through broadcast joins.
+    """
     states = r.rules.states()
     line = last_non_blank([F.col(c) for c in LINE_COLUMNS])
-    addr = addr.withColumn("line_ste", line_state(line))
-    s1 = states.select(F.col("state").alias("valid_ste"))
-    s2 = states.select(F.col("state").alias("valid_line_ste"))
-    addr = addr.join(s1, addr["ste_cd"] == s1["valid_ste"], "left")
-    addr = addr.join(s2, addr["line_ste"] == s2["valid_line_ste"], "left")
-    rule1 = F.col("valid_ste").isNotNull() & F.coalesce(is_digits(F.col("zip_cd")) & (F.length("zip_cd") == 5),
-                                                          F.lit(False))
+    j = df.withColumn("__line_ste", line_state(line))
+    s1 = states.select(F.col("state").alias("__valid_ste"))
+    s2 = states.select(F.col("state").alias("__valid_line_ste"))
+    j = j.join(s1, F.col("ste_cd") == F.col("__valid_ste"), "left")
+    j = j.join(s2, F.col("__line_ste") == F.col("__valid_line_ste"), "left")
+    rule1 = F.col("__valid_ste").isNotNull() & F.coalesce(is_digits(F.col("zip_cd")) & (F.length("zip_cd") == 5),
+                                                            F.lit(False))
     rule2 = F.coalesce(F.col("fogn_addr_fl") == "Y", F.lit(False)) | ~F.coalesce(F.col("cntry_cd") == "US",
                                                                                   F.lit(False))
     derived = (F.when(rule1, F.col("ste_cd"))
                .when(rule2, F.when(F.col("account_type") == "TA", "DE").otherwise("PA"))
-               .when(F.col("valid_line_ste").isNotNull(), F.col("valid_line_ste"))
+               .when(F.col("__valid_line_ste").isNotNull(), F.col("__valid_line_ste"))
                .otherwise("UNKNOWN"))
-    return addr.withColumn("derived_ste_cd", derived).withColumn(
-        "state_rule", F.when(rule1, 1).when(rule2, 2).when(F.col("valid_line_ste").isNotNull(), 3).otherwise(4))
+    rule = F.when(rule1, 1).when(rule2, 2).when(F.col("__valid_line_ste").isNotNull(), 3).otherwise(4)
+    return j.select(*df.columns, derived.alias("derived_ste_cd"), rule.alias("state_rule"))
+
+
+def jurisdiction_with_rule(r: Review) -> DataFrame:
+    """Address lines with the derived state and which rule (1 to 4) gave it."""
+    return r.memo("jurisdiction_with_rule", lambda: with_jurisdiction(r, with_address_lines(_detail_base(r))))
 
 
 def jurisdiction(r: Review) -> DataFrame:
     """The state each detail account falls under; the first of four rules that applies."""
-    return r.memo("jurisdiction", lambda: _jurisdiction_parts(r).select("acct_id", "derived_ste_cd"))
+    return jurisdiction_with_rule(r).select("acct_id", "derived_ste_cd")
 
 
-def jurisdiction_with_rule(r: Review) -> DataFrame:
-    """Address lines with the derived state and which rule (1 to 4) gave it."""
-    return r.memo("jurisdiction_with_rule", lambda: _jurisdiction_parts(r).drop(
-        "valid_ste", "valid_line_ste", "line_ste"))
+def client_owned_flag(r: Review) -> DataFrame:
+    return _detail_base(r).select("acct_id", client_owned("account_type", "brokerage_acct_no").alias("client_owned_flag"))
 
 
-def client_owned_flag(r: Review) -> DataFrame:
-    acc = detail_accounts(r).select("acct_id", "account_type")
-    j = acc.join(brokerage_number(r), "acct_id", "left")
-    return j.select("acct_id", client_owned("account_type", "brokerage_acct_no").alias("client_owned_flag"))
+def _contact_pivot(r: Review) -> DataFrame:
+    """Per account with summary contacts: one (date, description) pair per pivoted type, in one aggregation."""
+    summ = account_contact_summary(r)
+    aggs = []
+    for stem, ctype in CONTACT_PIVOT:
+        hit = F.col("contact_type") == ctype
+        aggs.append(F.max(F.when(hit, F.col("last_contact_ts"))).alias(f"dt_contact_{stem}"))
+        aggs.append(F.max(F.when(hit, F.col("contact_desc"))).alias(f"contact_{stem}_desc"))
+    wanted = [t for _, t in CONTACT_PIVOT]
+    return summ.where(F.col("contact_type").isin(*wanted)).groupBy("acct_id").agg(*aggs)
 
 
 def pivot_contacts(r: Review) -> DataFrame:
-    """One (date, description) pair per summary contact type, per detail account; one aggregation, one join."""
-    def build():
-        summ = account_contact_summary(r)
-        aggs = []
-        for stem, ctype in CONTACT_PIVOT:
-            hit = F.col("contact_type") == ctype
-            aggs.append(F.max(F.when(hit, F.col("last_contact_ts"))).alias(f"dt_contact_{stem}"))
-            aggs.append(F.max(F.when(hit, F.col("contact_desc"))).alias(f"contact_{stem}_desc"))
-        wanted = [t for _, t in CONTACT_PIVOT]
-        piv = summ.where(F.col("contact_type").isin(*wanted)).groupBy("acct_id").agg(*aggs)
-        acc = detail_accounts(r).select("acct_id")
-        return acc.join(piv, "acct_id", "left")
-    return r.memo("pivot_contacts", build)
+    """One (date, description) pair per summary contact type, per detail account, accounts without contacts kept."""
+    return detail_accounts(r).select("acct_id").join(_contact_pivot(r), "acct_id", "left")
 
 
 def detail_columns() -> list[str]:
@@ -143,15 +150,15 @@ def detail_columns() -> list[str]:
 
 
 def account_detail(r: Review) -> DataFrame:
-    """One wide row per TA, VBA or VBS base account."""
+    """One wide row per TA, VBA or VBS base account.
+
+    Mailing lines, state and client-owned flag are projections of the account base;
+    contacts, owner slots and balance are account-level aggregates joined once each.
+    """
     def build():
-        base = account_base(r).where(F.col("account_type").isin(*DETAIL_TYPES)).select(
-            "acct_id", "sag_id", "altn_sag_id", "ta_acct_id", "account_type", "open_clsd_cd", "efftv_bgn_dt",
-            "efftv_end_dt", "rtrmt_pln_typ_cd", "brokerage_acct_no", "rgstrn_typ_cd", "acct_estab_dt",
-            "rpo_indicator", "escheated_indicator")
-        j = base.join(address_lines(r), "acct_id", "left").join(jurisdiction(r), "acct_id", "left")
-        j = j.join(pivot_contacts(r), "acct_id", "left").join(pivot_owners(r), "acct_id", "left")
-        j = j.join(account_balance(r), "acct_id", "left")
+        j = jurisdiction_with_rule(r)
+        j = j.join(_contact_pivot(r), "acct_id", "left").join(pivot_owners(r), "acct_id", "left")
+        j = with_balance(r, j)
         j = j.withColumn("client_owned_flag", client_owned("account_type", "brokerage_acct_no"))
         return j.select(*detail_columns())
     return r.memo("account_detail", build)

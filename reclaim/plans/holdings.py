@@ -136,18 +136,34 @@ def brokerage_positions(r: Review) -> DataFrame:
     return r.memo("brokerage_positions", build)
 
 
+def _balances(df: DataFrame) -> DataFrame:
+    """Per account: the summed value (null as 0) on its latest valuation date (null dates lowest)."""
+    sums = df.groupBy("acct_id", "market_value_dt").agg(F.sum(F.coalesce("market_value", F.lit(0))).alias("total"))
+    return first_per_key(sums, ["acct_id"], [F.col("market_value_dt").desc_nulls_last()])
+
+
+def with_balance(r: Review, df: DataFrame) -> DataFrame:
+    """Adds total_acct_balance and market_value_dt to a frame of accounts with their type.
+
+    Fund accounts take their fund holdings; the others only their latest brokerage
+    positions.  Both sides are per-account aggregates, joined once each.
+    """
+    ta = _balances(ta_holding(r).select("acct_id", "market_value", "market_value_dt")).select(
+        F.col("acct_id").alias("ta_acct"), F.col("total").alias("ta_total"), F.col("market_value_dt").alias("ta_dt"))
+    brk = _balances(brokerage_positions(r).select("acct_id", "market_value", "market_value_dt")).select(
+        F.col("acct_id").alias("brk_acct"), F.col("total").alias("brk_total"),
+        F.col("market_value_dt").alias("brk_dt"))
+    is_ta = F.col("account_type") == "TA"
+    j = df.join(ta, F.col("acct_id") == F.col("ta_acct"), "left").join(brk, F.col("acct_id") == F.col("brk_acct"), "left")
+    total = F.when(is_ta, F.col("ta_total")).otherwise(F.col("brk_total"))
+    dt = F.when(is_ta, F.col("ta_dt")).otherwise(F.col("brk_dt"))
+    return j.select(*df.columns, F.coalesce(total, F.lit(0)).cast("decimal(18,2)").alias("total_acct_balance"),
+                    dt.alias("market_value_dt"))
+
+
 def account_balance(r: Review) -> DataFrame:
     """Balance per detail account on its latest valuation date; 0.00 and a null date without holdings."""
     def build():
         acc = base_accounts(r).where(F.col("account_type").isin(*DETAIL_TYPES)).select("acct_id", "account_type")
-        ta = ta_holding(r).select("acct_id", "market_value", "market_value_dt")
-        others = acc.where(F.col("account_type") != "TA").select("acct_id")
-        brk = brokerage_positions(r).join(others, "acct_id", "left_semi").select(
-            "acct_id", "market_value", "market_value_dt")
-        sums = ta.unionByName(brk).groupBy("acct_id", "market_value_dt").agg(
-            F.sum(F.coalesce("market_value", F.lit(0))).alias("total"))
-        latest = first_per_key(sums, ["acct_id"], [F.col("market_value_dt").desc_nulls_last()])
-        j = acc.join(latest, "acct_id", "left")
-        return j.select("acct_id", F.coalesce("total", F.lit(0)).cast("decimal(18,2)").alias("total_acct_balance"),
-                        "market_value_dt")
+        return with_balance(r, acc).select("acct_id", "total_acct_balance", "market_value_dt")
     return r.memo("account_balance", build)

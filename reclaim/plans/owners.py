@@ -42,39 +42,62 @@ def owners_as_of(r: Review) -> DataFrame:
     return r.stage("owners_as_of", build)
 
 
+def _day(ts):
+    return F.floor(F.unix_seconds(ts) / F.lit(86400))
+
+
+def next_point_at_or_after(points: DataFrame, probes: DataFrame, key: str) -> DataFrame:
+    """For each probe row (key, lo, ...) the smallest point t >= lo of the same key, as ``next_point``.
+
+    ``points`` holds (key, t).  Rather than pairing every probe with every point of
+    its key, both are cut into (key, day) blocks: a time-ordered suffix minimum inside
+    the probe's block, then the smallest point of any later block of the key.  The
+    per-key pass runs over one row per block (bounded by the number of distinct
+    days), so a key holding a large share of the rows is still spread over many
+    tasks.  Probe rows pass through whole; nothing relies on generated row ids.
+    """
+    pts = points.select(key, F.col("t").alias("__t"), _day(F.col("t")).alias("__day"),
+                        F.lit(1).alias("__kind"), F.col("t").alias("__pt"))
+    prb = probes.select("*", F.col("lo").alias("__t"), _day(F.col("lo")).alias("__day"), F.lit(0).alias("__kind"),
+                        F.lit(None).cast("timestamp").alias("__pt"))
+    rows = prb.unionByName(pts, allowMissingColumns=True)
+    w = Window.partitionBy(key, "__day").orderBy(F.col("__t").asc(), F.col("__kind").asc()).rowsBetween(
+        Window.currentRow, Window.unboundedFollowing)
+    in_day = rows.withColumn("__next_in_day", F.min("__pt").over(w)).where(F.col("__kind") == 0)
+    blocks = pts.groupBy(key, "__day").agg(F.min("__t").alias("__block_min")).unionByName(
+        prb.select(key, "__day", F.lit(None).cast("timestamp").alias("__block_min"))).groupBy(key, "__day").agg(
+        F.min("__block_min").alias("__block_min"))
+    later = Window.partitionBy(key).orderBy("__day").rowsBetween(1, Window.unboundedFollowing)
+    blocks = blocks.withColumn("__later_min", F.min("__block_min").over(later)).select(
+        F.col(key).alias("__k"), F.col("__day").alias("__d"), "__later_min")
+    j = in_day.join(blocks, (F.col(key) == F.col("__k")) & (F.col("__day") == F.col("__d")))
+    return j.select(*probes.columns, F.coalesce("__next_in_day", "__later_min").alias("next_point"))
+
+
 def web_registration(r: Review) -> DataFrame:
     """Each owner party's web registration agreement, chosen over all of that party's accounts.
 
     A web agreement W qualifies for party P when P holds an OW role on W covering
-    some account end date E of P, and W ends no earlier than E.  Rather than pairing
-    every account of P with every role of P, each role asks for the earliest end
-    date E >= its lower bound among P's distinct end dates (a suffix minimum over
-    one time-ordered pass per party), and qualifies when that E is within its upper
-    bound.  Work stays linear in the number of rows.
+    some account end date E of P, and W ends no earlier than E: the earliest end date
+    E >= the role's begin must not pass min(role end, W end).  That earliest E comes
+    from ``next_point_at_or_after``, so work stays linear and skew-tolerant.
     """
     def build():
         ends = owners_as_of(r).where(F.col("acct_end_dt").isNotNull()).select(
-            "po_id", F.col("acct_end_dt").alias("t")).distinct().select(
-            "po_id", "t", F.lit(1).alias("kind"), F.col("t").alias("end_point"),
-            F.lit(None).cast("timestamp").alias("hi"), F.lit(None).cast("bigint").alias("web_sag_id"),
-            F.lit(None).cast("timestamp").alias("web_bgn"), F.lit(None).cast("timestamp").alias("web_end"))
+            "po_id", F.col("acct_end_dt").alias("t")).distinct()
         web = r["agreement"].where(F.col("serv_id") == WEB_SERVICE).select(
             F.col("sag_id").alias("web_sag_id"), F.col("efftv_bgn_dt").alias("web_bgn"),
             F.col("efftv_end_dt").alias("web_end"))
         ow = r["party_role"].where(strip("po_role_cd") == "OW").select(
             "po_id", F.col("sag_id").alias("role_sag_id"), "efftv_bgn_dt", "efftv_end_dt")
-        ow = ow.join(web, ow["role_sag_id"] == web["web_sag_id"]).where(
+        ow = ow.join(web, F.col("role_sag_id") == F.col("web_sag_id")).where(
             F.col("efftv_bgn_dt").isNotNull() & F.col("efftv_end_dt").isNotNull() & F.col("web_end").isNotNull())
         ow = ow.join(ends.select("po_id").distinct(), "po_id", "left_semi")
-        roles = ow.select(
-            "po_id", F.col("efftv_bgn_dt").alias("t"), F.lit(0).alias("kind"),
-            F.lit(None).cast("timestamp").alias("end_point"),
-            F.least(F.col("efftv_end_dt"), F.col("web_end")).alias("hi"), "web_sag_id", "web_bgn", "web_end")
-        both = ends.unionByName(roles)
-        w = Window.partitionBy("po_id").orderBy(F.col("t").asc(), F.col("kind").asc()).rowsBetween(
-            Window.currentRow, Window.unboundedFollowing)
-        nxt = both.withColumn("next_end", F.min("end_point").over(w))
-        ok = nxt.where((F.col("kind") == 0) & (F.col("next_end") <= F.col("hi")))
+        probes = ow.select("po_id", F.col("efftv_bgn_dt").alias("lo"),
+                           F.least(F.col("efftv_end_dt"), F.col("web_end")).alias("hi"),
+                           "web_sag_id", "web_bgn", "web_end")
+        found = next_point_at_or_after(ends, probes, "po_id")
+        ok = found.where(F.col("next_point") <= F.col("hi"))
         best = first_per_key(ok, ["po_id"], [F.col("web_end").desc(), F.col("web_bgn").asc_nulls_last(),
                                               F.col("web_sag_id").asc()])
         return best.select("po_id", "web_sag_id")

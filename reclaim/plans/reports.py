@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from reclaim.functions.codes import strip
 from reclaim.functions.time import instant
 from reclaim.operators.ranking import first_per_key
-from reclaim.plans.accounts import DETAIL_TYPES, account_status, attach_indicators
+from reclaim.plans.accounts import DETAIL_TYPES
 from reclaim.plans.context import Review
-from reclaim.plans.detail import detail_accounts, jurisdiction, jurisdiction_with_rule
-from reclaim.plans.holdings import account_balance
+from reclaim.plans.detail import jurisdiction, jurisdiction_with_rule
+from reclaim.plans.holdings import with_balance
 from reclaim.plans.owners import owners_as_of
 from reclaim.plans.summary import account_contact_summary
 
@@ -25,13 +25,16 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _detail_with_state(r: Review) -> DataFrame:
-    acc = detail_accounts(r).select("acct_id", "account_type")
-    return acc.join(jurisdiction(r), "acct_id", "left").join(account_balance(r), "acct_id", "left")
+    """Detail accounts with type, status, flags, derived state and balance: projections of the staged
+    account base plus one join per balance source."""
+    acc = jurisdiction_with_rule(r).select("acct_id", "account_type", "open_clsd_cd", "rpo_indicator",
+                                           "escheated_indicator", "derived_ste_cd")
+    return with_balance(r, acc)
 
 
 def balance_by_state(r: Review) -> DataFrame:
     """Accounts, exact total balance and flagged accounts per derived state and account type."""
-    j = _detail_with_state(r).join(attach_indicators(r), "acct_id", "left")
+    j = _detail_with_state(r)
     return j.groupBy("derived_ste_cd", "account_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("accounts"),
         F.sum("total_acct_balance").cast("decimal(28,2)").alias("total_balance"),
@@ -42,8 +45,7 @@ def balance_by_state(r: Review) -> DataFrame:
 def accounts_without_recent_contact(r: Review, since="2021-02-01") -> DataFrame:
     """Detail accounts whose latest contact of any kind is missing or earlier than ``since``."""
     last = account_contact_summary(r).groupBy("acct_id").agg(F.max("last_contact_ts").alias("last_any_contact_ts"))
-    j = _detail_with_state(r).join(last, "acct_id", "left").join(
-        account_status(r).select("acct_id", "open_clsd_cd"), "acct_id", "left")
+    j = _detail_with_state(r).join(last, "acct_id", "left")
     stale = F.col("last_any_contact_ts").isNull() | (F.col("last_any_contact_ts") < instant(since))
     return j.where(stale).select("acct_id", "account_type", "open_clsd_cd", "last_any_contact_ts",
                                  "derived_ste_cd", "total_acct_balance")

@@ -90,12 +90,14 @@ def related_contacts(r: Review) -> DataFrame:
     return r.memo("related_contacts", build)
 
 
+def build_account_contact_summary(r: Review) -> DataFrame:
+    party = party_contacts_to_accounts(r).select("acct_id", *EVENT_COLUMNS).withColumn(
+        "contact_type", summary_type(F.col("contact_type")))
+    own = collapse_contact_types(r)
+    related = related_candidates(r, own)
+    return latest_contact(party.unionByName(own).unionByName(related), "acct_id")
+
+
 def account_contact_summary(r: Review) -> DataFrame:
-    """Latest contact per account and summary type over own, account and related contacts."""
-    def build():
-        party = party_contacts_to_accounts(r).select("acct_id", *EVENT_COLUMNS).withColumn(
-            "contact_type", summary_type(F.col("contact_type")))
-        own = collapse_contact_types(r)
-        related = related_candidates(r, own)
-        return latest_contact(party.unionByName(own).unionByName(related), "acct_id")
-    return r.stage("account_contact_summary", build)
+    """Latest contact per account and summary type over own, account and related contacts (staged)."""
+    return r.stage("account_contact_summary", lambda: build_account_contact_summary(r))
