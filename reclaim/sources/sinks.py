@@ -61,11 +61,16 @@ _COMMIT_SCHEMA = ("table_name string, run_key string, version string, paths arra
 
 
 class TableStore:
-    """Named tables under ``root``, replaced atomically through commit records."""
+    """Named tables under ``root``, replaced atomically through commit records.
+
+    A store has one writer at a time; the writer remembers the records it published
+    so it does not read its own commit log back after every write.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._published: dict[str, dict] = {}
 
     def _commit_dir(self, name: str) -> str:
         return f"{self.root}/_commits/{name}"
@@ -84,6 +89,8 @@ class TableStore:
 
     def latest_commit(self, name: str) -> dict | None:
         """The newest commit record of ``name`` as a dict, or None."""
+        if name in self._published:
+            return dict(self._published[name])
         c = self.commits(name)
         if c is None:
             return None
@@ -106,20 +113,15 @@ class TableStore:
         n = int(obs.get["n"])
         paths = ([*prev["paths"], path] if prev else [path])
         total = (int(prev["row_count"]) + n) if prev else n
-        seq = (int(prev["seq"]) + 1) if prev else self._next_seq(name)
+        last = prev if append else self.latest_commit(name)
+        seq = int(last["seq"]) + 1 if last else 0
         rec = {"table_name": name, "run_key": run_key, "version": version, "paths": paths,
                "row_count": total, "committed_at": _dt.datetime.now(_dt.timezone.utc), "seq": seq}
         self.spark.createDataFrame([rec], _COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
             f"{self._commit_dir(name)}/{seq:012d}-{version}")
+        self._published[name] = rec
         return rec
 
-    def _next_seq(self, name: str) -> int:
-        c = self.commits(name)
-        if c is None:
-            return 0
-        m = c.agg(F.max("seq")).collect()[0][0]
-        return 0 if m is None else int(m) + 1
-
 
 def write_snapshot(store: TableStore, name: str, df: DataFrame, load_ts, append: bool = False,
                    run_key: str = "") -> DataFrame:
