@@ -25,6 +25,15 @@ def review(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Review:
     return Review(Sources(spark, root, trimmed=True), as_of)
 
 
+def _published(r: Review, name: str, df: DataFrame, location: str | None) -> DataFrame:
+    """Write ``df`` as table ``name`` stamped with ``last_update_ts = as_of`` into a table store
+    (``location``, else a fresh folder under the checkpoint folder) and return the stored rows."""
+    from reclaim.sources.sinks import TableStore, default_location
+    store = TableStore(r.spark, location or default_location(r.spark, "review_tables"))
+    store.write(name, df.withColumn("last_update_ts", r.as_of))
+    return store.read(name).drop("last_update_ts")
+
+
 # ---------------------------------------------------------------- sources and general operators
 
 def scan_trimmed(spark: SparkSession, root: str) -> DataFrame:
@@ -53,8 +62,10 @@ def normalize_status(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- contacts
 
-def client_contact_event(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return contacts.client_contact_event(review(spark, root, as_of))
+def client_contact_event(spark, root, as_of=DEFAULT_AS_OF, location=None) -> DataFrame:
+    """Latest contact per client and type, written as table client_contact_event."""
+    r = review(spark, root, as_of)
+    return _published(r, "client_contact_event", contacts.build_client_contact_event(r), location)
 
 
 def classify_contacts(spark, root) -> DataFrame:
@@ -69,8 +80,10 @@ def contact_descriptions(spark, root) -> DataFrame:
     return contacts.contact_descriptions(Review(Sources(spark, root, trimmed=False)))
 
 
-def account_contact_event(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return contacts.account_contact_event(review(spark, root, as_of))
+def account_contact_event(spark, root, as_of=DEFAULT_AS_OF, location=None) -> DataFrame:
+    """Latest tax-form and transaction contact per account and type, written as table account_contact_event."""
+    r = review(spark, root, as_of)
+    return _published(r, "account_contact_event", contacts.build_account_contact_event(r), location)
 
 
 def tax_form_events(spark, root) -> DataFrame:
@@ -93,8 +106,10 @@ def attribute_transactions(spark, root) -> DataFrame:
     return contacts.attribute_transactions(review(spark, root))
 
 
-def unknown_codes(spark, root) -> DataFrame:
-    return contacts.unknown_codes(review(spark, root))
+def unknown_codes(spark, root, location=None) -> DataFrame:
+    """Transaction codes in no known list, written as the audit table unknown_codes."""
+    r = review(spark, root)
+    return _published(r, "unknown_codes", contacts.unknown_codes(r), location)
 
 
 # ---------------------------------------------------------------- account base
@@ -169,12 +184,16 @@ def restriction_indicators(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return accounts.restriction_indicators(review(spark, root, as_of))
 
 
-def account_base(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return accounts.account_base(review(spark, root, as_of))
+def account_base(spark, root, as_of=DEFAULT_AS_OF, location=None) -> DataFrame:
+    """The account base, written as table account_base."""
+    r = review(spark, root, as_of)
+    return _published(r, "account_base", accounts.build_account_base(r), location)
 
 
-def stage_counts(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return accounts.stage_counts(review(spark, root, as_of))
+def stage_counts(spark, root, as_of=DEFAULT_AS_OF, location=None) -> DataFrame:
+    """Rows after each stage of the account base build, written as the audit table stage_counts."""
+    r = review(spark, root, as_of)
+    return _published(r, "stage_counts", accounts.stage_counts(r), location)
 
 
 # ---------------------------------------------------------------- owners
@@ -215,8 +234,10 @@ def pivot_preferences(spark, root) -> DataFrame:
     return owners.pivot_preferences(review(spark, root))
 
 
-def account_owner(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return owners.account_owner(review(spark, root, as_of))
+def account_owner(spark, root, as_of=DEFAULT_AS_OF, location=None) -> DataFrame:
+    """Owners with attributes and e-delivery choices, written as table account_owner."""
+    r = review(spark, root, as_of)
+    return _published(r, "account_owner", owners.account_owner(r), location)
 
 
 def top_owners(spark, root) -> DataFrame:
@@ -245,8 +266,10 @@ def fund_market_value(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return holdings.fund_market_value(review(spark, root, as_of))
 
 
-def ta_holding(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return holdings.ta_holding(review(spark, root, as_of))
+def ta_holding(spark, root, as_of=DEFAULT_AS_OF, location=None) -> DataFrame:
+    """Active fund positions of fund accounts at the latest NAV, written as table ta_holding."""
+    r = review(spark, root, as_of)
+    return _published(r, "ta_holding", holdings.ta_holding(r), location)
 
 
 def latest_snapshot(spark, root) -> DataFrame:
@@ -279,8 +302,10 @@ def related_contacts(spark, root) -> DataFrame:
     return summary.related_contacts(review(spark, root))
 
 
-def account_contact_summary(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return summary.account_contact_summary(review(spark, root, as_of))
+def account_contact_summary(spark, root, as_of=DEFAULT_AS_OF, location=None) -> DataFrame:
+    """Latest contact per account and summary type, written as table account_contact_summary."""
+    r = review(spark, root, as_of)
+    return _published(r, "account_contact_summary", summary.build_account_contact_summary(r), location)
 
 
 def address_lines(spark, root) -> DataFrame:
@@ -299,16 +324,20 @@ def pivot_contacts(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return detail.pivot_contacts(review(spark, root, as_of))
 
 
-def account_detail(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return detail.account_detail(review(spark, root, as_of))
+def account_detail(spark, root, as_of=DEFAULT_AS_OF, location=None) -> DataFrame:
+    """One wide row per TA, VBA or VBS account, written as table account_detail."""
+    r = review(spark, root, as_of)
+    return _published(r, "account_detail", detail.account_detail(r), location)
 
 
 def expand_beneficiaries(spark, root) -> DataFrame:
     return detail.expand_beneficiaries(review(spark, root))
 
 
-def account_beneficiary(spark, root) -> DataFrame:
-    return detail.account_beneficiary(review(spark, root))
+def account_beneficiary(spark, root, as_of=DEFAULT_AS_OF, location=None) -> DataFrame:
+    """Non-change-of-ownership beneficiaries of detail accounts, written as table account_beneficiary."""
+    r = review(spark, root, as_of)
+    return _published(r, "account_beneficiary", detail.account_beneficiary(r), location)
 
 
 # ---------------------------------------------------------------- whole refresh
