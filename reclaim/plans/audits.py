@@ -20,16 +20,23 @@ PARTY_KEYS = {"party_role": "po_id", "contact_log": "clnt_po_id"}
 ACCOUNT_KEYS = ("account_activity", "fund_position", "brokerage_position")
 
 
+# Quarantined rows are kept as JSON text, timestamps to the microsecond, nulls written out.
+_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+
+
 def _repeated(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(one row: total_rows and rows minus distinct rows, the surplus copies).
 
-    Whole rows are compared through their JSON form, so nested columns count too.
+    Whole rows are compared by grouping on every column (nested lists included);
+    the aggregation is partial on the map side, so a row repeated very often is
+    counted inside each task first.
     """
-    keyed = df.select(F.to_json(F.struct(*df.columns)).alias("row_json"))
-    grouped = keyed.groupBy("row_json").agg(F.count(F.lit(1)).alias("copies"))
-    counts = grouped.agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("total_rows"),
-                         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("violations"))
-    surplus = grouped.where(F.col("copies") > 1).select("row_json", (F.col("copies") - 1).alias("extra_copies"))
+    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    counts = grouped.agg(F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("total_rows"),
+                         F.coalesce(F.sum(F.col("__copies") - 1), F.lit(0)).cast("bigint").alias("violations"))
+    surplus = grouped.where(F.col("__copies") > 1).select(
+        F.to_json(F.struct(*df.columns), _JSON_OPTIONS).alias("row_json"),
+        (F.col("__copies") - 1).alias("extra_copies"))
     return counts, surplus
 
 
@@ -63,7 +70,7 @@ def _flagged(r: Review, table: str) -> tuple[DataFrame, list[str]]:
         df = df.join(ins, F.col("ins_id") == F.col("__ins"), "left").withColumn(
             "unknown_instrument", F.col("__known_ins").isNull()).drop("__ins", "__known_ins")
         checks.append("unknown_instrument")
-    return df.select(F.to_json(F.struct(*cols)).alias("row_json"), *checks), checks
+    return df.select(F.to_json(F.struct(*cols), _JSON_OPTIONS).alias("row_json"), *checks), checks
 
 
 def source_quality_audit(r: Review, store: TableStore | None = None) -> DataFrame:
