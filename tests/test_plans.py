@@ -7,9 +7,31 @@ from tests.conftest import data_dir
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF", "BatchEvalPython", "ArrowEvalPython")
 
-PLANNED = ["client_contact_event", "account_contact_event", "account_base", "account_owner", "ta_holding",
-           "account_contact_summary", "account_detail", "account_beneficiary", "unknown_codes", "web_registration",
-           "related_contacts", "balance_by_state", "approx_distinct_owners_by_state", "learned_state_from_zip"]
+PLANNED = ["web_registration", "related_contacts", "pivot_owners", "pivot_preferences", "account_balance",
+           "balance_by_state", "approx_distinct_owners_by_state", "learned_state_from_zip", "party_attributes",
+           "established_date", "resolve_links", "jurisdiction", "attach_indicators", "suppress_in_windows"]
+
+
+def _review_plan(spark, name):
+    """The lazy plan of a review table (not its stored copy)."""
+    from reclaim.plans import contacts, detail, holdings, owners, summary
+    from reclaim.plans.accounts import build_account_base
+    r = jobs.review(spark, data_dir("sf0.001"))
+    builders = {"client_contact_event": contacts.build_client_contact_event,
+                "account_contact_event": contacts.build_account_contact_event,
+                "account_base": build_account_base, "account_owner": owners.account_owner,
+                "ta_holding": holdings.ta_holding, "account_contact_summary": summary.build_account_contact_summary,
+                "account_detail": detail.account_detail, "account_beneficiary": detail.account_beneficiary,
+                "unknown_codes": contacts.unknown_codes}
+    return builders[name](r)
+
+
+@pytest.mark.parametrize("name", ["client_contact_event", "account_contact_event", "account_base", "account_owner",
+                                  "ta_holding", "account_contact_summary", "account_detail", "account_beneficiary",
+                                  "unknown_codes"])
+def test_review_tables_have_no_forbidden_operators(spark, name):
+    plan = _plan(_review_plan(spark, name))
+    assert not [op for op in FORBIDDEN if op in plan]
 
 
 def _plan(df) -> str:
@@ -23,7 +45,8 @@ def test_no_forbidden_operators(spark, name):
 
 
 def test_activity_scan_is_pruned(spark):
-    plan = _plan(jobs.unknown_codes(spark, data_dir("sf0.001")))
+    from reclaim.plans import contacts
+    plan = _plan(contacts.unknown_codes(jobs.review(spark, data_dir("sf0.001"))))
     scan = [line for line in plan.splitlines() if "account_activity" in line and "ReadSchema" in line]
     assert scan, plan
     assert "event_ts" not in scan[0] and "load_ts" not in scan[0]
