@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from reclaim.functions.address import last_non_blank, line_state
 from reclaim.functions.codes import client_owned, is_digits, strip
-from reclaim.operators.ranking import first_per_key
 from reclaim.plans.accounts import DETAIL_TYPES, account_base, account_edges, base_accounts, resolve_links
 from reclaim.plans.context import Review
 from reclaim.plans.holdings import with_balance

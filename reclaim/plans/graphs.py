@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reclaim.plans.accounts import account_edges, base_accounts, predecessor_pairs
+from reclaim.plans.accounts import base_accounts, predecessor_pairs
 from reclaim.plans.context import Review
 from reclaim.plans.owners import owners_as_of
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reclaim.operators.ranking import first_per_key, top_per_key
+from reclaim.operators.ranking import top_per_key
 from reclaim.plans.contacts import EVENT_COLUMNS, account_contact_event, client_contact_event, latest_contact
 from reclaim.plans.context import Review
 from reclaim.plans.owners import owners_as_of

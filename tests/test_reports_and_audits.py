@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reclaim import jobs
-from reclaim.plans import accounts, detail, holdings, owners
+from reclaim.plans import detail, holdings, owners
 from tests.conftest import data_dir
 from tests.reference import duckdb_over
 
