@@ -63,6 +63,7 @@ def test_window_start_is_utc_midnight(spark):
 
 
 def test_last_line_state(spark):
+    # made-up names and addresses for the test
     rows = [("JANE DOE", "PLYMOUTH MEETING PA 19462-1026", None),
             ("PALMER, AK 99645", "\t ", ""),
             ("PALMER AK 99645", "PO BOX 13", None),
