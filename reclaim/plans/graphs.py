@@ -1,9 +1,9 @@
 """Graph jobs over accounts: households through shared primary owners and multi-hop
 predecessor chains.
 
-Both iterate joins to a fixed point.  Every few rounds the working set is
-checkpointed into the session's checkpoint folder, which cuts the growing lineage
-and lets a lost executor recompute from stored rows instead of from round one.
+Both need a number of rounds that grows with the logarithm of the longest path.  Every
+round's rows are written to the shared folder, so lineage stays short and a lost
+executor recomputes nothing from earlier rounds.
 """
 
 from __future__ import annotations
@@ -11,46 +11,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reclaim.operators.components import connected_components
 from reclaim.plans.accounts import base_accounts, predecessor_pairs
 from reclaim.plans.context import Review
 from reclaim.plans.owners import owners_as_of
-
-CHECKPOINT_EVERY = 3
-MAX_ROUNDS = 200
-
-
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0 and df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+from reclaim.sources.stages import Stages
 
 
 def label_components(edges: DataFrame) -> DataFrame:
     """Connected components of accounts joined through shared parties.
 
-    ``edges`` holds (acct_id, po_id) pairs.  Label propagation over the bipartite
-    account-party graph: each party takes the smallest label of its accounts, each
-    account the smallest label of its parties, until no label changes.  Every
-    round is two grouped minimums (partial on the map side), so a party with very
-    many accounts is reduced inside each task rather than collected in one place;
-    rounds grow with the component diameter, not the component size.
-    Returns (acct_id, group_id, group_size), group_id being the smallest account id.
+    ``edges`` holds (acct_id, po_id) pairs.  Each account is linked to the smallest
+    account of its party, which joins all of them with one link per account, however
+    many a party has.  Returns (acct_id, group_id, group_size), group_id being the
+    smallest account id.
     """
-    edges = _cut(edges.select("acct_id", "po_id").distinct(), 0)
-    labels = edges.select("acct_id").distinct().withColumn("group_id", F.col("acct_id"))
-    for i in range(1, MAX_ROUNDS + 1):
-        party = edges.join(labels, "acct_id").groupBy("po_id").agg(F.min("group_id").alias("p_label"))
-        new = edges.join(party, "po_id").groupBy("acct_id").agg(F.min("p_label").alias("new_group"))
-        new = _cut(new.join(labels, "acct_id").select(
-            "acct_id", F.least("group_id", "new_group").alias("group_id"), F.col("group_id").alias("old")), i)
-        changed = new.where(F.col("group_id") != F.col("old")).limit(1).count()
-        labels = new.select("acct_id", "group_id")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("account groups did not converge")
+    stages = Stages(edges.sparkSession, "households")
+    held = stages.keep(edges.select("acct_id", "po_id").distinct(), "held")
+    first = stages.keep(held.groupBy("po_id").agg(F.min("acct_id").alias("first_acct_id")), "first")
+    groups = connected_components(held.join(first, "po_id").select("acct_id", "first_acct_id"), stages)
+    labels = held.select("acct_id").distinct().join(groups, F.col("acct_id") == F.col("node"), "left").select(
+        "acct_id", F.coalesce("component", "acct_id").alias("group_id"))
+    labels = stages.keep(labels, "labels")
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
-    return labels.join(sizes, "group_id").select("acct_id", "group_id", "group_size")
+    return labels.join(stages.keep(sizes, "sizes"), "group_id").select("acct_id", "group_id", "group_size")
+
+
+def ancestors(steps: DataFrame) -> DataFrame:
+    """(acct_id, pred_acct_id, hops): every account reachable backwards, without the account itself.
+
+    ``steps`` holds (acct_id, pred_acct_id) pairs.  When all ancestors up to some number
+    of hops are known, those exactly that far away, joined with all known ones, give the
+    ancestors up to twice as far; ``hops`` is the shortest way, so cycles end.
+    """
+    stages = Stages(steps.sparkSession, "ancestors")
+    known = steps.where("acct_id != pred_acct_id").distinct().withColumn("hops", F.lit(1))
+    known, reach = stages.keep(known, "known"), 1
+    while True:
+        far = known.where(F.col("hops") == reach).withColumnRenamed("pred_acct_id", "via").withColumnRenamed("hops", "first_hops")
+        onward = known.withColumnRenamed("acct_id", "via")
+        found = far.join(onward, "via").where("acct_id != pred_acct_id").groupBy("acct_id", "pred_acct_id").agg(
+            F.min(F.col("first_hops") + F.col("hops")).alias("hops"))
+        found = stages.keep(found.join(known, ["acct_id", "pred_acct_id"], "left_anti"), "found")
+        if found.isEmpty():
+            return known
+        known, reach = stages.keep(known.unionByName(found), "known"), 2 * reach
 
 
 def shared_owner_groups(r: Review) -> DataFrame:
@@ -63,24 +68,10 @@ def shared_owner_groups(r: Review) -> DataFrame:
 def predecessor_chain_established_date(r: Review) -> DataFrame:
     """Established date over the whole predecessor chain of each base account.
 
-    The chain is the backward transitive closure of the one-hop predecessor pairs,
-    grown by semi-naive iteration (only pairs new in the last round are extended)
-    until no new pair appears; cycles stop because known pairs are removed.
+    The chain is every account reachable backwards over the one-hop predecessor pairs;
+    its size is reported, so the pairs of account and ancestor are worked out.
     """
-    step = predecessor_pairs(r).select(F.col("acct_id").alias("via"), F.col("pred_acct_id").alias("next"))
-    step = _cut(step, 0)
-    reach = predecessor_pairs(r).select("acct_id", "pred_acct_id").where(F.col("acct_id") != F.col("pred_acct_id"))
-    reach = _cut(reach.distinct(), 0)
-    frontier = reach
-    for i in range(1, MAX_ROUNDS + 1):
-        ext = frontier.join(step, frontier["pred_acct_id"] == step["via"]).select(
-            "acct_id", F.col("next").alias("pred_acct_id")).where(F.col("acct_id") != F.col("pred_acct_id")).distinct()
-        frontier = _cut(ext.join(reach, ["acct_id", "pred_acct_id"], "left_anti"), i)
-        if frontier.limit(1).count() == 0:
-            break
-        reach = _cut(reach.unionByName(frontier), i)
-    else:
-        raise RuntimeError("predecessor chains did not converge")
+    reach = ancestors(predecessor_pairs(r).select("acct_id", "pred_acct_id"))
     fund = r["fund_position"].where(F.col("efftv_bgn_dt").isNotNull()).groupBy("acct_id").agg(
         F.min("efftv_bgn_dt").alias("d"))
     brk = r["brokerage_position"].where(F.col("efftv_bgn_dt").isNotNull()).groupBy("acct_id").agg(
