@@ -134,7 +134,7 @@ def pivot_contacts(r: Review) -> DataFrame:
 
 
 def detail_columns() -> list[str]:
-    cols = ["acct_id", "sag_id", "altn_sag_id", "ta_acct_id", "account_type", "open_clsd_cd", "efftv_bgn_dt",
+    cols = ["acct_id", "sag_id", "serv_id", "altn_sag_id", "ta_acct_id", "account_type", "open_clsd_cd", "efftv_bgn_dt",
             "efftv_end_dt", "rtrmt_pln_typ_cd", "brokerage_acct_no", "rgstrn_typ_cd", "acct_estab_dt",
             "rpo_indicator", "escheated_indicator", "no_of_nm_lns", *LINE_COLUMNS, *PLACE_COLUMNS,
             "derived_ste_cd"]

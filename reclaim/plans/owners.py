@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reclaim.functions.codes import electronic_delivery, email_bounce, strip
 from reclaim.functions.time import OPEN_END, covers
 from reclaim.operators.ranking import first_per_key, top_per_key
-from reclaim.plans.accounts import DETAIL_TYPES, resolve_links
+from reclaim.plans.accounts import DETAIL_TYPES, base_accounts, resolve_links
 from reclaim.plans.context import Review
 
 WEB_SERVICE = 2
@@ -245,6 +245,8 @@ def pivot_preferences(r: Review) -> DataFrame:
 
 # ---------------------------------------------------------------- account owner table and owner slots
 
+EDELIVERY_FLAGS = [f"edelivery_{name}" for name, _, _ in EDELIVERY_FEATURES]
+
 OWNER_COLUMNS = [
     "acct_id", "po_id", "po_role_cd", "frst_nm", "midl_nm", "lst_nm", "org_nm", "email_address",
     "sems_status_cd", "email_bounce_indicator", "tin_id", "tin_typ", "brth_dt", "decsd_fl", "decsd_dt",
@@ -254,11 +256,14 @@ OWNER_COLUMNS = [
 
 
 def account_owner(r: Review) -> DataFrame:
-    """One row per owner row (account, party, role) with attributes and e-delivery choices."""
+    """One row per account, party and role with attributes and e-delivery choices.
+
+    An owner without a web registration has chosen no electronic delivery: the flags are N.
+    """
     def build():
         prefs = pivot_preferences(r).dropDuplicates(["acct_id", "po_id"])
-        j = party_attributes(r).join(prefs, ["acct_id", "po_id"], "left")
-        return j.select(*OWNER_COLUMNS)
+        own = party_attributes(r).dropDuplicates(["acct_id", "po_id", "po_role_cd"])
+        return own.join(prefs, ["acct_id", "po_id"], "left").fillna("N", EDELIVERY_FLAGS).select(*OWNER_COLUMNS)
     return r.memo("account_owner", build)
 
 
@@ -284,7 +289,9 @@ SLOT_FIELDS = ["po_id", "po_role_cd", "frst_nm", "midl_nm", "lst_nm", "org_nm",
 def pivot_owners(r: Review) -> DataFrame:
     """Five owner slots per detail account (16 columns each, suffixed _1.._5) and the primary owner's e-delivery.
 
-    One aggregation over the ranked owners replaces a join per slot.
+    One aggregation over the ranked owners replaces a join per slot.  Accounts without a
+    ranked owner have empty slots; the e-delivery flags are null where slot 1 is not a
+    primary owner, and N where that owner has no web registration.
     """
     def build():
         top = top_owners(r)
@@ -297,6 +304,7 @@ def pivot_owners(r: Review) -> DataFrame:
         slots = det.groupBy("acct_id").agg(*aggs)
         first = top.where((F.col("owner_rank") == 1) & (F.col("po_role_cd") == "PRRT")).select("acct_id", "po_id")
         prefs = pivot_preferences(r).dropDuplicates(["acct_id", "po_id"])
-        edel = first.join(prefs, ["acct_id", "po_id"]).drop("po_id")
-        return slots.join(edel, "acct_id", "left")
+        edel = first.join(prefs, ["acct_id", "po_id"], "left").drop("po_id").fillna("N", EDELIVERY_FLAGS)
+        every = base_accounts(r).where(F.col("account_type").isin(*DETAIL_TYPES)).select("acct_id")
+        return every.join(slots, "acct_id", "left").join(edel, "acct_id", "left")
     return r.memo("pivot_owners", build)
