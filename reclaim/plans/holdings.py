@@ -8,6 +8,8 @@ on the snapshot id stays possible.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,8 +72,18 @@ def fund_positions(r: Review) -> DataFrame:
 
 
 def market_value(book, issued, nav):
-    """(book + issued shares) * price, exact, rounded half-even to cents; null if any term is null."""
-    return F.bround((book + issued) * nav, 2).cast("decimal(20,2)")
+    """(book + issued shares) * price, exact, rounded half-even to cents; null if any term is null.
+
+    The exact product needs more digits than a decimal holds.  The price's whole and
+    fractional parts are multiplied apart, and an even number of cents is set aside, which
+    leaves a small exact rest whose rounding is that of the whole.
+    """
+    shares = (book + issued).cast("decimal(21,8)")
+    whole = F.floor(nav).cast("decimal(12,0)")
+    large = shares * whole
+    small = shares * (nav - whole).cast("decimal(8,8)")
+    rest = (large % F.lit(Decimal("0.02"))).cast("decimal(9,8)")
+    return ((large - rest).cast("decimal(28,2)") + F.bround(small + rest, 2).cast("decimal(28,2)")).cast("decimal(20,2)")
 
 
 def fund_market_value(r: Review) -> DataFrame:

@@ -1,7 +1,7 @@
 """Column expressions on small hand-built rows, including odd ones."""
 
 import datetime as dt
-from decimal import Decimal
+from decimal import ROUND_HALF_EVEN, Context, Decimal
 
 from pyspark.sql import functions as F
 
@@ -56,6 +56,17 @@ def test_market_value_rounds_half_even(spark):
     assert got == [Decimal("2.34"), Decimal("2.36"), None]
 
 
+def test_market_value_is_rounded_once(spark):
+    # Exact products just above, at and just below half a cent, odd and even cents, and large ones.
+    rows = [("1.00000001", "0", "499999.00000001"), ("1", "0", "0.00500000"), ("1", "0", "0.01500000"), ("0.50000001", "0", "0.01000000"),
+            ("0.49999999", "0", "0.01000000"), ("-1", "0", "0.01500000"), ("123456789.12345678", "1", "98765.43210987")]
+    df = spark.createDataFrame([tuple(map(Decimal, r)) for r in rows], "b decimal(20,8), i decimal(20,8), p decimal(20,8)")
+    got = [r[0] for r in df.select(market_value(F.col("b"), F.col("i"), F.col("p"))).collect()]
+    exact = Context(prec=60)
+    assert got == [exact.multiply(Decimal(b) + Decimal(i), Decimal(p)).quantize(Decimal("0.01"), ROUND_HALF_EVEN, exact) for b, i, p in rows]
+    assert got[0] == Decimal("499999.01")
+
+
 def test_window_start_is_utc_midnight(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 23, 30, tzinfo=UTC),), (None,)], "t timestamp")
     got = [r[0] for r in df.select(day_start_minus(F.col("t"), 30)).collect()]
@@ -63,14 +74,14 @@ def test_window_start_is_utc_midnight(spark):
 
 
 def test_last_line_state(spark):
-    # made-up names and addresses for the test
-    rows = [("JANE DOE", "PLYMOUTH MEETING PA 19462-1026", None),
-            ("PALMER, AK 99645", "\t ", ""),
-            ("PALMER AK 99645", "PO BOX 13", None),
-            ("O'FALLON MO 63366 ", "   ", None),
-            ("Wayne pa 19087", None, None),
-            ("WAYNE PA 19087\nX", None, None)]
+    # Names and places are made up for the test.
+    rows = [("TESSA QUILL", "UPPER FERNWICK OH 10203-4050", None),
+            ("GLIMMERTON, NV 00112", "\t ", ""),
+            ("GLIMMERTON NV 00112", "UNIT 7 B", None),
+            ("D'ARLOW TX 54321 ", "   ", None),
+            ("Mossbeck vt 20406", None, None),
+            ("MOSSBECK VT 20406\nZ", None, None)]
     df = spark.createDataFrame(rows, "a string, b string, c string")
     line = last_non_blank([F.col("a"), F.col("b"), F.col("c")])
     got = [r[0] for r in df.select(line_state(line)).collect()]
-    assert got == ["PA", "AK", None, "MO", None, None]
+    assert got == ["OH", "NV", None, "TX", None, None]
