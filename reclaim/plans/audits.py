@@ -36,7 +36,7 @@ def _repeated(df: DataFrame) -> tuple[DataFrame, DataFrame]:
                          F.coalesce(F.sum(F.col("__copies") - 1), F.lit(0)).cast("bigint").alias("violations"))
     surplus = grouped.where(F.col("__copies") > 1).select(
         F.to_json(F.struct(*df.columns), _JSON_OPTIONS).alias("row_json"),
-        (F.col("__copies") - 1).alias("extra_copies"))
+        F.explode(F.sequence(F.lit(2), F.col("__copies"))).alias("copy"))
     return counts, surplus
 
 
@@ -61,9 +61,10 @@ def _flagged(r: Review, table: str) -> tuple[DataFrame, list[str]]:
         checks.append("orphan_party")
     if table in ACCOUNT_KEYS:
         accts = r.sources["account"].select(F.col("acct_id").alias("__acct"), F.lit(True).alias("__known_acct"))
-        df = df.join(accts, F.col("acct_id") == F.col("__acct"), "left").withColumn(
-            "orphan_account", F.col("acct_id").isNotNull() & F.col("__known_acct").isNull()).drop(
-            "__acct", "__known_acct")
+        # Rows without an account id are no orphans, and as many as they are they need no join.
+        named = df.where(F.col("acct_id").isNotNull()).join(accts, F.col("acct_id") == F.col("__acct"), "left")
+        df = named.withColumn("orphan_account", F.col("__known_acct").isNull()).drop("__acct", "__known_acct").unionByName(
+            df.where(F.col("acct_id").isNull()).withColumn("orphan_account", F.lit(False)))
         checks.append("orphan_account")
     if table == "brokerage_position":
         ins = r.sources["instrument"].select(F.col("ins_id").alias("__ins"), F.lit(True).alias("__known_ins"))

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from reclaim.functions.time import instant, to_utc_datetime
 
@@ -35,7 +35,11 @@ def conform_to_schema(df: DataFrame, schema: StructType | Sequence[StructField])
             raise ValueError(f"column {f.name} has no comment")
         src = F.col(f.name)
         safe = src.try_cast(f.dataType)
-        checked = F.when(src.isNotNull() & safe.isNull(),
+        own = df.schema[f.name].dataType
+        lost = safe.isNull()
+        if isinstance(own, NumericType) and isinstance(f.dataType, NumericType):
+            lost = lost | (safe.try_cast(own) != src)
+        checked = F.when(src.isNotNull() & lost,
                          F.raise_error(F.concat(F.lit(f"value does not fit {f.name} {f.dataType.simpleString()}: "),
                                                 src.cast("string")))).otherwise(src.cast(f.dataType))
         cols.append(checked.cast(f.dataType).alias(f.name, metadata={"comment": comment}))

@@ -31,6 +31,13 @@ def test_conform_fails_on_overflow(spark):
         out.collect()
 
 
+@pytest.mark.parametrize(("value", "kind", "target"), [("1.23456", "decimal(9,5)", "decimal(9,2)"), ("2.7", "double", "int")])
+def test_conform_never_rounds(spark, value, kind, target):
+    df = spark.range(1).select(F.lit(value).cast(kind).alias("a"))
+    with pytest.raises(Exception, match="does not fit"):
+        conform_to_schema(df, [field("a", target, "too coarse")]).collect()
+
+
 def test_conform_job_keeps_every_row(spark):
     root = data_dir("odd")
     out = jobs.conform_to_schema(spark, root)
