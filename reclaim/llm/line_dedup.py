@@ -93,7 +93,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", min
     cuts = repeated_runs(docs, stages, text, key, min_words).groupBy("key").agg(
         F.collect_set(F.struct("start", "end")).alias("cuts"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(key).alias("key"))
-    rows = rows.join(stages.keep(cuts, "cuts"), "key", "left").select(
+    # The cuts grow with the corpus, so they are merged and never broadcast.
+    rows = rows.join(stages.keep(cuts, "cuts").hint("merge"), "key", "left").select(
         "row", F.when(F.col("cuts").isNotNull(), F.col(f"row.`{text}`")).alias("text"), "cuts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
