@@ -78,4 +78,5 @@ def take(docs: DataFrame, source: str = "source", text: str = "text", key: str =
     """
     copies = mix(docs, source, text, key, weights, most, seed).where("copies > 0").select(
         F.col(key).alias("_key"), F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
-    return docs.join(copies, docs[key] == copies["_key"]).select(*[docs[c] for c in docs.columns])
+    # The copies grow with the corpus, so they are merged and never broadcast.
+    return docs.join(copies.hint("merge"), docs[key] == copies["_key"]).select(*[docs[c] for c in docs.columns])

@@ -148,4 +148,5 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
 def keep_one(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = 5, distance: int = 3) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest key."""
     groups = near_duplicates(docs, text, key, shingle, distance).where(F.col(key) == F.col("component_id"))
-    return docs.join(groups.select(key).distinct(), key, "left_semi")
+    # The kept keys grow with the corpus, so they are merged and never broadcast.
+    return docs.join(groups.select(key).distinct().hint("merge"), key, "left_semi")
