@@ -86,9 +86,9 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of fifty or more words that an earlier place has."""
+    """Every document without the passages of fifty or more words that an earlier place has."""
     found = line_dedup.remove_repeats(_read(spark, folder, "documents"))
-    return found.select("doc_id", "text", F.col("repeats.lines").alias("removed_lines"), F.col("repeats.words").alias("removed_words"))
+    return found.select("doc_id", "text", F.col("repeats.passages").alias("removed_passages"), F.col("repeats.words").alias("removed_words"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

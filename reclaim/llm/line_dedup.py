@@ -1,16 +1,16 @@
-"""Remove runs of lines that an earlier document, or an earlier place, already has.
-
-Only runs of at least ``min_words`` words count, so short lines that recur by nature
-stay.  Winnowing picks the fingerprints: every shortest run of enough words is a window,
-and the smallest line hash in it is its mark.  Equal runs have equal marks, so a run
-whose mark is found in one place only cannot repeat and is left out.  Around the other
-marks the whole run is compared by a 128-bit hash with its first place in the corpus;
-windows start and end at every line, so overlapping matches extend each other both ways
-to the full repeated passage.
+"""Remove passages that an earlier document, or an earlier place, already has.
+
+Passages repeat across line breaks and inside lines, so texts are compared word by word.
+Only runs of at least ``min_words`` words count; shorter phrases recur by nature.  Winnowing
+picks the fingerprints: of the hashes of neighbouring word runs, half as long as a passage, the
+smallest is selected, close enough together that every passage holds one.  Places with equal
+fingerprints are joined with the first of them and extended both ways over the words around
+it, and the later place is cut where the whole match is long enough.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,67 +25,136 @@ from reclaim.llm.tokens import in_batches
 from reclaim.sources.stages import Stages
 
 _BATCH_ROWS = 50_000
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+#: Odd, so that its powers can be divided out again modulo 2**64.
+_BASE = 0x9E3779B97F4A7C15
 
 
-def windows(text: str | None, min_words: int) -> list[tuple[int, int, int, bytes]]:
-    """(first line, last line, mark, hash) of each shortest run of at least ``min_words`` words.
+def word_hashes(text: str | None) -> np.ndarray:
+    word = (text or "").encode().split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, word), np.uint64, len(word))
 
-    A run is shortest when it starts at its first line and cannot end earlier, or ends at
-    its last and cannot start later.  Lines are compared without white space at their
-    ends; blank lines are passed over.
-    """
-    lines = [(n, line.strip(), len(line.split())) for n, line in enumerate((text or "").encode().split(b"\n"))]
-    lines = [(n, xxhash.xxh3_128_digest(line), size) for n, line, size in lines if size]
-    before = np.cumsum([0, *(size for _, _, size in lines)])
-    if before[-1] < min_words:
-        return []
-    # The first end that is late enough for each start, and the last start early enough for each end.
-    ends = np.searchsorted(before, before[:-1] + min_words)
-    starts = np.searchsorted(before, before[1:] - min_words, "right") - 1
-    runs = {(s, e) for s, e in enumerate(ends.tolist()) if e <= len(lines)}
-    runs |= {(s, e) for e, s in enumerate(starts.tolist(), 1) if s >= 0}
-    out = []
-    for s, e in sorted(runs):
-        held = [line for _, line, _ in lines[s:e]]
-        mark = int.from_bytes(min(held)[:8], "little", signed=True)
-        out.append((lines[s][0], lines[e - 1][0], mark, held[0] if e == s + 1 else xxhash.xxh3_128_digest(b"".join(held))))
-    return out
 
+def _sliding(best: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest or largest of every ``size`` neighbouring values."""
+    covered = 1
+    while covered < size:
+        step = min(covered, size - covered)
+        values = best(values[:-step], values[step:])
+        covered += step
+    return values
 
-def repeated_runs(docs: DataFrame, stages: Stages, text: str = "text", key: str = "doc_id", min_words: int = 50) -> DataFrame:
-    """(key, start, end): runs of lines whose first place is earlier, by key and then by line.
 
-    A run that overlaps its own first place, as in a text that repeats one line over and
-    over, is not reported.
-    """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null")
+def fingerprints(word: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the selected runs of ``min_words - min_words // 2`` words."""
+    reach = min_words // 2
+    run = min_words - reach
+    if len(word) < min_words:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    power, inverse = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(word), b, np.uint64)])) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(word * power[:-1])])
+    runs = (total[run:] - total[:-run]) * inverse[:len(word) - run + 1]
+    # A run is selected when it is the smallest of any window that holds it.
+    least = np.pad(_sliding(np.minimum, runs, reach + 1), reach)
+    chosen = np.flatnonzero(_sliding(np.maximum, least, reach + 1) == runs)
+    return chosen, runs[chosen].view(np.int64)
 
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for k, t in zip(batch["key"].to_pylist(), batch["text"]):
-                for run in windows(t.as_py(), min_words):
-                    yield k, *run
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in in_batches(found(batches), lambda _: 1, _BATCH_ROWS):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), kinds)], ["key", "start", "end", "mark", "run"])
+def surroundings(word: np.ndarray, places: list[int], min_words: int) -> Iterator[tuple[bytes, bytes]]:
+    """The words before and after each run, nearest first and two bytes each, as many as a passage can have beside it."""
+    reach = min_words // 2
+    run, short = min_words - reach, (word >> np.uint64(48)).astype("<u2")
+    for p in places:
+        yield short[max(0, p - reach):p][::-1].tobytes(), short[p + run:p + run + reach].tobytes()
+
+
+def _shared(a: bytes, b: bytes) -> int:
+    """How many two-byte words two strings have in common from their start."""
+    n = min(len(a), len(b))
+    differ = int.from_bytes(a[:n], "little") ^ int.from_bytes(b[:n], "little")
+    return ((differ & -differ).bit_length() - 1) // 16 if differ else n // 2
+
 
+def repeated_runs(docs: DataFrame, stages: Stages, text: str = "text", key: str = "doc_id", min_words: int = 50) -> DataFrame:
+    """(key, start, end): runs of words, end exclusive, that are found earlier, by key and then by place.
+
+    A run is compared with the first place that has its fingerprint.  One that overlaps that
+    place, as in a text that repeats one line over and over, is not reported.
+    """
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null")
     kind = rows.schema["key"].dataType
-    kinds = (to_arrow_type(kind), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-    runs = stages.keep(rows.mapInArrow(run, f"key {kind.simpleString()}, start bigint, end bigint, mark bigint, run binary"), "runs")
-    place = F.struct("key", "start", "end")
-    marks = runs.groupBy("mark").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("mark")
-    repeated = stages.keep(runs.join(stages.keep(marks, "marks"), "mark", "left_semi").select("key", "start", "end", "run"), "marked")
-    firsts = repeated.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    joined = repeated.join(stages.keep(firsts, "firsts"), "run")
-    later = (F.col("key") != F.col("first.key")) | (F.col("start") > F.col("first.end"))
-    return joined.where(later).select("key", "start", "end")
+    run = min_words - min_words // 2
+
+    def batched(found: Iterator[tuple], *names: str) -> Iterator[pa.RecordBatch]:
+        kinds = (to_arrow_type(kind), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        for some in in_batches(found, lambda _: 1, _BATCH_ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), kinds)], list(names))
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batched(((k, p, h) for batch in batches for k, t in zip(batch["key"].to_pylist(), batch["text"])
+                            for p, h in zip(*(x.tolist() for x in fingerprints(word_hashes(t.as_py()), min_words)))), "key", "place", "hash")
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found() -> Iterator[tuple]:
+            for batch in batches:
+                for k, t, marks in zip(batch["key"].to_pylist(), batch["text"], batch["marks"]):
+                    places, hashes = (marks.values.field(c).to_pylist() for c in ("place", "hash"))
+                    for p, h, around in zip(places, hashes, surroundings(word_hashes(t.as_py()), places, min_words)):
+                        yield k, p, h, *around
+        yield from batched(found(), "key", "place", "hash", "before", "after")
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place, apart = (batch[c].to_numpy(zero_copy_only=False) for c in ("place", "apart"))
+            left, right = (np.fromiter(map(_shared, batch[a].to_pylist(), batch[b].to_pylist()), np.int64, len(place))
+                           for a, b in (("before", "first_before"), ("after", "first_after")))
+            size = left + run + right
+            long = (size >= min_words) & ((apart < 0) | (apart >= size))
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(place - left), pa.array(place + run + right)], ["key", "start", "end"]).filter(pa.array(long))
+
+    name = kind.simpleString()
+    marks = stages.keep(rows.mapInArrow(select, f"key {name}, place bigint, hash bigint"), "fingerprints")
+    often = stages.keep(marks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "shared")
+    # Only texts that share something are read again, for the words around what they share.
+    sharing = stages.keep(marks.join(often, "hash", "left_semi").groupBy("key").agg(F.collect_list(F.struct("place", "hash")).alias("marks")), "sharing")
+    repeated = stages.keep(rows.join(sharing.hint("merge"), "key").mapInArrow(
+        describe, f"key {name}, place bigint, hash bigint, before binary, after binary"), "repeated")
+    firsts = stages.keep(repeated.groupBy("hash").agg(F.min(F.struct("key", "place", "before", "after")).alias("first")), "firsts")
+    later = repeated.join(firsts, "hash").where((F.col("key") != F.col("first.key")) | (F.col("place") != F.col("first.place")))
+    # Words between the two places, or -1 where they are in different documents.
+    apart = F.when(F.col("key") == F.col("first.key"), F.col("place") - F.col("first.place")).otherwise(-1)
+    return later.select("key", "place", "before", "after", F.col("first.before").alias("first_before"), F.col("first.after").alias("first_after"),
+                        apart.cast("bigint").alias("apart")).mapInArrow(extend, f"key {name}, start bigint, end bigint")
+
+
+def without_words(text: str, runs: list[tuple[int, int]]) -> tuple[str, int, int]:
+    """A text without the given runs of words, the number of passages cut and their words.
+
+    White space goes with a passage on one side, so what was around it stays apart.
+    """
+    body = text.encode()
+    spans = np.array([m.span() for m in _WORD.finditer(body)], np.int64).reshape(-1, 2)
+    edge = np.zeros(len(spans) + 1, np.int64)
+    for side, step in ((0, 1), (1, -1)):
+        np.add.at(edge, np.minimum([r[side] for r in runs], len(spans)), step)
+    gone = np.concatenate([[0], (np.cumsum(edge)[:-1] > 0).astype(np.int64), [0]])
+    starts, ends = np.flatnonzero(np.diff(gone) > 0), np.flatnonzero(np.diff(gone) < 0)
+    kept, at = [], 0
+    for s, e in zip(starts.tolist(), ends.tolist()):
+        before, after = int(spans[s - 1, 1]) if s else 0, int(spans[e, 0]) if e < len(spans) else len(body)
+        if s == 0 or b"\n" in body[before:spans[s, 0]]:
+            kept.append(body[at:spans[s, 0]])
+            at = after
+        else:
+            kept.append(body[at:before])
+            at = int(spans[e - 1, 1])
+    return b"".join([*kept, body[at:]]).decode(), len(starts), int(gone.sum())
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", min_words: int = 50) -> DataFrame:
-    """The documents with later copies of repeated runs taken out of ``text``.
+    """The documents with later copies of repeated passages taken out of ``text``.
 
-    Adds the struct ``repeats`` with ``lines`` and ``words`` removed, both 0 for an
+    Adds the struct ``repeats`` with the ``passages`` and ``words`` removed, both 0 for an
     untouched text.  Rows that share a key count as one place, and rows with a null key
     are left as they are.  A null text stays null.
     """
@@ -101,22 +170,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", min
         for batch in batches:
             done = [cut(t.as_py(), c.as_py()) for t, c in zip(batch["text"], batch["cuts"])]
             arrays = [pa.array(c, t) for c, t in zip(zip(*done), (pa.string(), pa.int64(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch["row"], *arrays], ["row", "text", "lines", "words"])
+            yield pa.RecordBatch.from_arrays([batch["row"], *arrays], ["row", "text", "passages", "words"])
 
     def cut(body: str | None, runs: list[dict] | None) -> tuple[str | None, int, int]:
-        if body is None or not runs:
-            return body, 0, 0
-        line = body.split("\n")
-        gone = np.zeros(len(line) + 1, np.int64)
-        np.add.at(gone, [r["start"] for r in runs], 1)
-        np.add.at(gone, [r["end"] + 1 for r in runs], -1)
-        gone = np.cumsum(gone)[:-1] > 0
-        words = sum(len(x.encode().split()) for x, g in zip(line, gone) if g)
-        return "\n".join(x for x, g in zip(line, gone) if not g), int(gone.sum()), words
-
-    schema = StructType([rows.schema["row"]]).add("text", StringType()).add("lines", LongType()).add("words", LongType())
+        return (body, 0, 0) if body is None or not runs else without_words(body, [(r["start"], r["end"]) for r in runs])
+
+    schema = StructType([rows.schema["row"]]).add("text", StringType()).add("passages", LongType()).add("words", LongType())
     cleaned = rows.mapInArrow(run, schema)
-    touched = F.when(F.col("lines") > 0, F.col("text")).otherwise(F.col(f"row.`{text}`"))
+    touched = F.when(F.col("passages") > 0, F.col("text")).otherwise(F.col(f"row.`{text}`"))
     own = [touched.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns]
-    return cleaned.select(*own, F.struct("lines", "words").alias("repeats"))
-
+    return cleaned.select(*own, F.struct("passages", "words").alias("repeats"))

@@ -77,35 +77,43 @@ def test_digest_index_keeps_one_of_each_text(spark):
     assert index.add(spark.createDataFrame([], "doc_id int, text string")).count() == 0
 
 
-def brute_cuts(docs, min_words):
-    """Lines of every run of enough words whose shortest runs have an earlier first place."""
-    first, runs = {}, []
+def brute_cuts(docs, size):
+    """Words of every document that lie in a run of ``size`` words with an earlier place."""
+    first, cut = {}, {key: set() for key, _ in docs}
     for key, text in sorted(docs):
-        lines = [(n, line.encode().strip(SPACES)) for n, line in enumerate((text or "").split("\n"))]
-        lines = [(n, line, len(line.split())) for n, line in lines if line]
-        for s in range(len(lines)):
-            for e in range(s, len(lines)):
-                total = sum(x[2] for x in lines[s:e + 1])
-                if total >= min_words and (total - lines[e][2] < min_words or total - lines[s][2] < min_words):
-                    runs.append((key, lines[s][0], lines[e][0], tuple(x[1] for x in lines[s:e + 1])))
-    for key, s, e, held in sorted(runs):
-        first.setdefault(held, (key, s, e))
-    cut = {key: set() for key, _ in docs}
-    for key, s, e, held in runs:
-        if first[held][0] != key or s > first[held][2]:
-            cut[key] |= set(range(s, e + 1))
+        word = (text or "").encode().split()
+        for at in range(len(word) - size + 1):
+            if first.setdefault(tuple(word[at:at + size]), (key, at)) != (key, at):
+                cut[key] |= set(range(at, at + size))
     return cut
 
 
-def test_repeated_runs_equal_a_comparison_of_all_runs(spark):
+def test_repeated_passages_equal_a_comparison_of_all_runs(spark):
     pick = random.Random(5)
-    lines = [" ".join(f"w{pick.randrange(50)}" for _ in range(pick.choice([0, 1, 2, 4, 12]))) for _ in range(14)]
-    docs = [(i, "\n".join(pick.choices(lines, k=pick.randint(0, 25)))) for i in range(60)] + [(90, None), (91, ""), (92, " x \n" * 40)]
+    fresh = (f"w{i}" for i in range(10 ** 6))
+    passages = [[next(fresh) for _ in range(n)] for n in (9, 10, 11, 14, 40, 200)]
+    docs = [(90, None), (91, ""), (92, "x " * 9), (93, "\u00e9 " + " ".join(passages[3]))]
+    for i in range(60):
+        parts = [some for _ in range(pick.randint(0, 4)) for some in ([next(fresh) for _ in range(pick.randint(0, 30))], pick.choice(passages), [next(fresh)])]
+        docs.append((i, "".join(w + pick.choice([" ", " ", " ", "\n", " \n\n"]) for some in parts for w in some)))
     frame = spark.createDataFrame([(i, t, "kept") for i, t in docs], "doc_id int, text string, cuts string")
     out = line_dedup.remove_repeats(frame, min_words=10)
     assert out.columns == ["doc_id", "text", "cuts", "repeats"]
     cut = brute_cuts(docs, 10)
-    expected = {i: t if t is None or not cut[i] else "\n".join(x for n, x in enumerate(t.split("\n")) if n not in cut[i]) for i, t in docs}
-    assert {r["doc_id"]: r["text"] for r in out.collect()} == expected
+    found = {r["doc_id"]: r for r in out.collect()}
+    for i, t in docs:
+        assert (found[i]["text"] or "").split() == [w for n, w in enumerate((t or "").split()) if n not in cut[i]]
+        assert found[i]["repeats"]["words"] == len(cut[i])
+        assert cut[i] or found[i]["text"] == t
     assert sum(map(bool, cut.values())) > 10
     assert line_dedup.remove_repeats(frame.limit(0)).count() == 0
+
+
+def test_white_space_around_a_cut():
+    def cut(text, *runs):
+        return line_dedup.without_words(text, list(runs))
+    assert cut("a b c d", (1, 3)) == ("a d", 1, 2)
+    assert cut("a\nb c\nd", (1, 3)) == ("a\nd", 1, 2)
+    assert cut("a b c\nd", (1, 3)) == ("a\nd", 1, 2)
+    assert cut("a\nb c d", (1, 3)) == ("a\nd", 1, 2)
+    assert cut(" a b ", (0, 1), (1, 9)) == (" ", 1, 2)
