@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from reclaim.llm import line_dedup, mixing, packing, quality, simhash
 from reclaim.llm.jobs import TOKENIZER
+from reclaim.llm.text import words
 from reclaim.llm.tokens import tokenizer_file
 from reclaim.sources.stages import Stages
 
+#: Words that a document must have left once its repeated passages are gone, as the quality rules ask of every document.
+MIN_WORDS = 10
+
 
 def _counted(docs: DataFrame) -> DataFrame:
     """The documents with ``n_chars`` as their text now is."""
@@ -26,8 +30,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out passages that an earlier document has, and documents that had nothing else."""
-    left = line_dedup.remove_repeats(docs).where("repeats.lines = 0 or trim(text) != ''")
+    """Take out passages that an earlier document has, and documents of which hardly anything else is left."""
+    left = line_dedup.remove_repeats(docs).where((F.col("repeats.passages") == 0) | (F.size(words(F.col("text"))) >= MIN_WORDS))
     return _counted(left.select(*docs.columns))
 
 
