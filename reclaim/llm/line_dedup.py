@@ -26,8 +26,8 @@ from reclaim.sources.stages import Stages
 
 _BATCH_ROWS = 50_000
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-#: Odd, so that its powers can be divided out again modulo 2**64.
-_BASE = 0x9E3779B97F4A7C15
+#: An odd factor that gives every place in a run its own weight, modulo 2**64.
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -51,11 +51,15 @@ def fingerprints(word: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarr
     run = min_words - reach
     if len(word) < min_words:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    power, inverse = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(word), b, np.uint64)])) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(word * power[:-1])])
-    runs = (total[run:] - total[:-run]) * inverse[:len(word) - run + 1]
+    # The hash of a run is that of its first half and, shifted, that of its second; odd rests are added word by word.
+    runs, covered = word, 1
+    for bit in f"{run:b}"[1:]:
+        runs, covered = runs[:-covered] * np.uint64(pow(int(_BASE), covered, 1 << 64)) + runs[covered:], 2 * covered
+        if bit == "1":
+            runs, covered = runs[:-1] * _BASE + word[covered:], covered + 1
     # A run is selected when it is the smallest of any window that holds it.
-    least = np.pad(_sliding(np.minimum, runs, reach + 1), reach)
+    least = np.zeros(len(runs) + reach, np.uint64)
+    least[reach:len(runs)] = _sliding(np.minimum, runs, reach + 1)
     chosen = np.flatnonzero(_sliding(np.maximum, least, reach + 1) == runs)
     return chosen, runs[chosen].view(np.int64)
 
@@ -85,14 +89,13 @@ def repeated_runs(docs: DataFrame, stages: Stages, text: str = "text", key: str
     kind = rows.schema["key"].dataType
     run = min_words - min_words // 2
 
-    def batched(found: Iterator[tuple], *names: str) -> Iterator[pa.RecordBatch]:
-        kinds = (to_arrow_type(kind), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-        for some in in_batches(found, lambda _: 1, _BATCH_ROWS):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), kinds)], list(names))
-
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from batched(((k, p, h) for batch in batches for k, t in zip(batch["key"].to_pylist(), batch["text"])
-                            for p, h in zip(*(x.tolist() for x in fingerprints(word_hashes(t.as_py()), min_words)))), "key", "place", "hash")
+        for batch in batches:
+            found = [fingerprints(word_hashes(t.as_py()), min_words) for t in batch["text"]]
+            if found:
+                places, hashes = (np.concatenate(some) for some in zip(*found))
+                row = np.repeat(np.arange(len(found)), [len(some) for some, _ in found])
+                yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(row)), pa.array(places), pa.array(hashes)], ["key", "place", "hash"])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[tuple]:
@@ -101,7 +104,9 @@ def repeated_runs(docs: DataFrame, stages: Stages, text: str = "text", key: str
                     places, hashes = (marks.values.field(c).to_pylist() for c in ("place", "hash"))
                     for p, h, around in zip(places, hashes, surroundings(word_hashes(t.as_py()), places, min_words)):
                         yield k, p, h, *around
-        yield from batched(found(), "key", "place", "hash", "before", "after")
+        kinds = (to_arrow_type(kind), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        for some in in_batches(found(), lambda _: 1, _BATCH_ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), kinds)], ["key", "place", "hash", "before", "after"])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,6 +124,8 @@ def repeated_runs(docs: DataFrame, stages: Stages, text: str = "text", key: str
     sharing = stages.keep(marks.join(often, "hash", "left_semi").groupBy("key").agg(F.collect_list(F.struct("place", "hash")).alias("marks")), "sharing")
     repeated = stages.keep(rows.join(sharing.hint("merge"), "key").mapInArrow(
         describe, f"key {name}, place bigint, hash bigint, before binary, after binary"), "repeated")
+    for done in (marks, often, sharing):
+        stages.drop(done)
     firsts = stages.keep(repeated.groupBy("hash").agg(F.min(F.struct("key", "place", "before", "after")).alias("first")), "firsts")
     later = repeated.join(firsts, "hash").where((F.col("key") != F.col("first.key")) | (F.col("place") != F.col("first.place")))
     # Words between the two places, or -1 where they are in different documents.
