@@ -196,6 +196,11 @@ def stage_counts(spark, root, as_of=DEFAULT_AS_OF, location=None) -> DataFrame:
     return _published(r, "stage_counts", accounts.stage_counts(r), location)
 
 
+def account_stage_trace(spark, root, as_of=DEFAULT_AS_OF, acct_ids=None) -> DataFrame:
+    """The rows that each stage of the account base build holds for each account, and where the account drops out."""
+    return accounts.stage_trace(review(spark, root, as_of), acct_ids)
+
+
 # ---------------------------------------------------------------- owners
 
 def owners_as_of(spark, root) -> DataFrame:
@@ -272,6 +277,12 @@ def ta_holding(spark, root, as_of=DEFAULT_AS_OF, location=None) -> DataFrame:
     return _published(r, "ta_holding", holdings.ta_holding(r), location)
 
 
+def brokerage_holding(spark, root, as_of=DEFAULT_AS_OF, location=None) -> DataFrame:
+    """Latest brokerage positions of brokerage detail accounts, written as table brokerage_holding."""
+    r = review(spark, root, as_of)
+    return _published(r, "brokerage_holding", holdings.brokerage_holding(r), location)
+
+
 def latest_snapshot(spark, root) -> DataFrame:
     return holdings.latest_snapshot(review(spark, root))
 
@@ -413,6 +424,11 @@ def approx_balance_quantiles_by_state(spark, root, as_of=DEFAULT_AS_OF) -> DataF
     return report(review(spark, root, as_of))
 
 
+def returned_mail_other_addresses(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from reclaim.plans.reports import returned_mail_other_addresses as report
+    return report(review(spark, root, as_of))
+
+
 def learned_state_from_zip(spark, root) -> DataFrame:
     from reclaim.plans.reports import learned_state_from_zip as model
     return model(review(spark, root))

@@ -10,7 +10,9 @@ returned-mail and escheated flags.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reclaim.functions.codes import normalize_status, strip
@@ -427,16 +429,12 @@ def account_base(r: Review) -> DataFrame:
     return r.stage("account_base", lambda: build_account_base(r))
 
 
-def stage_counts(r: Review) -> DataFrame:
-    """Row count after each labelled stage of the account base build, in one job.
-
-    The stages are counted with one aggregate each and unioned, so Spark can reuse
-    shared exchanges; counting never alters the stages themselves.
-    """
-    stages = [
+def build_stages(r: Review) -> list[tuple[str, DataFrame]]:
+    """The labelled stages of the account base build, in order."""
+    return [
         ("account_agreements", account_agreements(r)),
         ("current_agreement", current_agreement(r)),
-        ("account_type", typed_accounts(r)),
+        ("account_type", account_type(r)),
         ("exclude_covered_accounts", exclude_covered_accounts(r)),
         ("exclude_linked_accounts", base_accounts(r)),
         ("resolve_links", resolve_links(r)),
@@ -447,8 +445,34 @@ def stage_counts(r: Review) -> DataFrame:
         ("established_date", established_date(r)),
         ("attach_indicators", attach_indicators(r)),
     ]
+
+
+def stage_trace(r: Review, acct_ids: Sequence[int] | None = None) -> DataFrame:
+    """Per account and stage of the build: its rows there, as JSON text, and the last stage it reaches.
+
+    Stage 0 is the account source itself.  ``acct_ids`` limits the trace to some accounts.
+    """
+    rows = None
+    for number, (name, df) in enumerate([("account", r["account"]), *build_stages(r)]):
+        if acct_ids is not None:
+            df = df.where(F.col("acct_id").isin(*acct_ids))
+        text = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+        one = df.select("acct_id", F.lit(number).alias("stage_no"), F.lit(name).alias("stage"), text.alias("row"))
+        rows = one if rows is None else rows.unionByName(one)
+    held = rows.groupBy("acct_id", "stage_no", "stage").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sort_array(F.collect_list("row")).alias("stage_rows"))
+    # One row per stage and account, so the window never holds more than the number of stages.
+    return held.withColumn("last_stage", F.max_by("stage", "stage_no").over(Window.partitionBy("acct_id")))
+
+
+def stage_counts(r: Review) -> DataFrame:
+    """Row count after each labelled stage of the account base build, in one job.
+
+    The stages are counted with one aggregate each and unioned, so Spark can reuse
+    shared exchanges; counting never alters the stages themselves.
+    """
     out = None
-    for name, df in stages:
+    for name, df in build_stages(r):
         c = df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
         out = c if out is None else out.unionByName(c)
     return out

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reclaim.functions.codes import strip
 from reclaim.functions.time import active_at
 from reclaim.operators.ranking import first_per_key
-from reclaim.plans.accounts import DETAIL_TYPES, base_accounts
+from reclaim.plans.accounts import DETAIL_TYPES, base_accounts, with_brokerage_number
 from reclaim.plans.context import Review
 
 DEBT_CASH_CUSIP = "999999999"
@@ -148,6 +148,14 @@ def brokerage_positions(r: Review) -> DataFrame:
     return r.memo("brokerage_positions", build)
 
 
+def brokerage_holding(r: Review) -> DataFrame:
+    """The latest snapshot's positions of every brokerage detail account, line by line."""
+    acc = base_accounts(r).where(F.col("account_type").isin("VBA", "VBS")).select("acct_id")
+    ins = r["instrument"].select("ins_id", strip("tckr_sym").alias("ticker_symbol"), strip("lng_nm").alias("ins_long_name"))
+    return brokerage_positions(r).join(with_brokerage_number(r, acc), "acct_id").join(ins, "ins_id").select(
+        "acct_id", "brokerage_acct_no", "ins_id", "cusip_no", "ticker_symbol", "ins_long_name", "market_value", "market_value_dt")
+
+
 def _balances(df: DataFrame) -> DataFrame:
     """Per account: the summed value (null as 0) on its latest valuation date (null dates lowest)."""
     sums = df.groupBy("acct_id", "market_value_dt").agg(F.sum(F.coalesce("market_value", F.lit(0))).alias("total"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reclaim.functions.codes import strip
 from reclaim.functions.time import instant
 from reclaim.operators.ranking import first_per_key
-from reclaim.plans.accounts import DETAIL_TYPES
+from reclaim.plans.accounts import DETAIL_TYPES, account_base
 from reclaim.plans.context import Review
 from reclaim.plans.detail import jurisdiction, jurisdiction_with_rule
 from reclaim.plans.holdings import with_balance
@@ -88,3 +88,23 @@ def learned_state_from_zip(r: Review) -> DataFrame:
     j = unknown.join(model, "zip_prefix", "left")
     return j.select("acct_id", "zip_prefix", "suggested_ste_cd",
                     F.coalesce(F.col("share"), F.lit(0.0)).cast("double").alias("share"))
+
+
+def returned_mail_other_addresses(r: Review) -> DataFrame:
+    """Other addresses of primary owners with returned mail: those of their open accounts whose mail still arrives.
+
+    An address that any returned account of the owner has is left out; letter case and
+    spacing do not make it another one.
+    """
+    parts = [F.nullif(F.btrim(F.regexp_replace(F.upper(c), "[ \\t]+", " ")), F.lit("")) for c in (
+        "st_addr_1_tx", "st_addr_2_tx", "st_addr_3_tx", "st_addr_4_tx", "city_nm", "ste_cd", "zip_cd")]
+    returned = F.col("rpo_indicator") == "Y"
+    reachable = (F.col("open_clsd_cd") == "OPEN") & ~returned & (F.col("escheated_indicator") == "N")
+    acc = account_base(r).select("acct_id", F.nullif(F.concat_ws(", ", *parts), F.lit("")).alias("address_tx"),
+                                 returned.alias("returned"), reachable.alias("reachable"))
+    held = owners_as_of(r).where(F.col("po_role_cd") == "PRRT").select("po_id", "acct_id").distinct().join(acc, "acct_id")
+    places = held.groupBy("po_id", "address_tx").agg(F.count_if("returned").alias("returned_here"),
+                                                     F.count_if("reachable").alias("reachable_accounts"))
+    owners = places.groupBy("po_id").agg(F.sum("returned_here").alias("returned_accounts")).where("returned_accounts > 0")
+    other = places.where("address_tx is not null and returned_here = 0 and reachable_accounts > 0")
+    return other.join(owners, "po_id").select("po_id", "address_tx", "returned_accounts", "reachable_accounts")
