@@ -123,7 +123,9 @@ def party_email(r: Review) -> DataFrame:
             strip("sems_status_cd").alias("sems_status_cd"), "invld_email_cnt")
         addr = addr.join(pref.select(F.col("pref_addr_id").alias("addr_id")).distinct(), "addr_id", "left_semi")
         cur = first_per_key(addr, ["addr_id"], [F.col("lst_updtd_ts").desc_nulls_last(),
-                                                F.col("email_address").asc_nulls_last()])
+                                                F.col("email_address").asc_nulls_last(),
+                                                F.col("sems_status_cd").asc_nulls_last(),
+                                                F.col("invld_email_cnt").asc_nulls_last()])
         j = pref.join(cur, pref["pref_addr_id"] == cur["addr_id"])
         return j.select("po_id", "email_address", "sems_status_cd",
                         email_bounce(F.col("sems_status_cd"), F.col("invld_email_cnt")).alias("email_bounce_indicator"))
