@@ -5,7 +5,9 @@ Only runs of at least ``min_words`` words count; shorter phrases recur by nature
 picks the fingerprints: of the hashes of neighbouring word runs, half as long as a passage, the
 smallest is selected, close enough together that every passage holds one.  Places with equal
 fingerprints are joined with the first of them and extended both ways over the words around
-it, and the later place is cut where the whole match is long enough.
+it, and the later place is cut where the whole match is long enough.  Passages around a
+fingerprint that its first place does not have are hashed whole and compared with each other,
+so a shorter quotation in an earlier text hides nothing.
 """
 
 from __future__ import annotations
@@ -79,15 +81,34 @@ def _shared(a: bytes, b: bytes) -> int:
     return ((differ & -differ).bit_length() - 1) // 16 if differ else n // 2
 
 
+def passages(hashes: np.ndarray, before: list[bytes], after: list[bytes], reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the passages that hold each run and ``reach`` words beside it, and which of them the text has.
+
+    Column ``a`` is the passage with ``a`` words before the run and the others after it.
+    """
+    weight = np.random.default_rng(1).integers(1 << 63, size=(2, reach), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    size = np.arange(reach + 1, dtype=np.uint64)
+    total, has = hashes.view(np.uint64)[:, None] + size * _BASE, np.ones((len(hashes), reach + 1), bool)
+    for words, factor, used in ((before, weight[0], size), (after, weight[1], size[::-1])):
+        near = np.frombuffer(b"".join(w.ljust(2 * reach, b"\0") for w in words), "<u2").reshape(-1, reach)
+        sums = np.zeros(has.shape, np.uint64)
+        np.cumsum(near * factor, axis=1, dtype=np.uint64, out=sums[:, 1:])
+        total = total + sums[:, used.astype(np.int64)]
+        has &= used <= np.fromiter(map(len, words), np.uint64, len(words))[:, None] // np.uint64(2)
+    return total.view(np.int64), has
+
+
 def repeated_runs(docs: DataFrame, stages: Stages, text: str = "text", key: str = "doc_id", min_words: int = 50) -> DataFrame:
     """(key, start, end): runs of words, end exclusive, that are found earlier, by key and then by place.
 
-    A run is compared with the first place that has its fingerprint.  One that overlaps that
-    place, as in a text that repeats one line over and over, is not reported.
+    Every passage of ``min_words`` words that an earlier place has is in one of the runs.  An
+    earlier place that overlaps the passage does not count, so a text that repeats one line over
+    and over keeps about one passage of it.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null")
     kind = rows.schema["key"].dataType
-    run = min_words - min_words // 2
+    reach = min_words // 2
+    run = min_words - reach
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,12 +131,24 @@ def repeated_runs(docs: DataFrame, stages: Stages, text: str = "text", key: str
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place, apart = (batch[c].to_numpy(zero_copy_only=False) for c in ("place", "apart"))
-            left, right = (np.fromiter(map(_shared, batch[a].to_pylist(), batch[b].to_pylist()), np.int64, len(place))
-                           for a, b in (("before", "first_before"), ("after", "first_after")))
-            size = left + run + right
-            long = (size >= min_words) & ((apart < 0) | (apart >= size))
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(place - left), pa.array(place + run + right)], ["key", "start", "end"]).filter(pa.array(long))
+            place, hashes, n, apart = (batch[c].to_numpy(zero_copy_only=False) for c in ("place", "hash", "n", "apart"))
+            before, after = batch["before"].to_pylist(), batch["after"].to_pylist()
+            left, right = (np.fromiter(map(_shared, own, batch[first].to_pylist()), np.int64, len(place))
+                           for own, first in ((before, "first_before"), (after, "first_after")))
+            long = np.flatnonzero((left + right >= reach) & ((apart < 0) | (apart >= min_words)))
+            yield found(batch["key"], long, (place - left)[long], (place + run + right)[long], None)
+            # What the first place lacks can only be in a third one, which then lacks it in common with the first too.
+            more = np.flatnonzero((n > 2) & ((left < reach) | (right < reach)))
+            if len(more):
+                passage, has = passages(hashes[more], [before[i] for i in more], [after[i] for i in more], reach)
+                size = np.arange(reach + 1)
+                row, a = np.nonzero(has & ((size > left[more, None]) | (reach - size > right[more, None])))
+                start = place[more[row]] - a
+                yield found(batch["key"], more[row], start, start + min_words, passage[row, a])
+
+    def found(keys: pa.Array, row: np.ndarray, start: np.ndarray, end: np.ndarray, passage: np.ndarray | None) -> pa.RecordBatch:
+        hashes = pa.nulls(len(row), pa.int64()) if passage is None else pa.array(passage)
+        return pa.RecordBatch.from_arrays([keys.take(pa.array(row)), pa.array(start), pa.array(end), hashes], ["key", "start", "end", "passage"])
 
     name = kind.simpleString()
     marks = stages.keep(rows.mapInArrow(select, f"key {name}, place bigint, hash bigint"), "fingerprints")
@@ -126,12 +159,20 @@ def repeated_runs(docs: DataFrame, stages: Stages, text: str = "text", key: str
         describe, f"key {name}, place bigint, hash bigint, before binary, after binary"), "repeated")
     for done in (marks, often, sharing):
         stages.drop(done)
-    firsts = stages.keep(repeated.groupBy("hash").agg(F.min(F.struct("key", "place", "before", "after")).alias("first")), "firsts")
+    firsts = stages.keep(repeated.groupBy("hash").agg(F.min(F.struct("key", "place", "before", "after")).alias("first"), F.count(F.lit(1)).alias("n")), "firsts")
     later = repeated.join(firsts, "hash").where((F.col("key") != F.col("first.key")) | (F.col("place") != F.col("first.place")))
     # Words between the two places, or -1 where they are in different documents.
     apart = F.when(F.col("key") == F.col("first.key"), F.col("place") - F.col("first.place")).otherwise(-1)
-    return later.select("key", "place", "before", "after", F.col("first.before").alias("first_before"), F.col("first.after").alias("first_after"),
-                        apart.cast("bigint").alias("apart")).mapInArrow(extend, f"key {name}, start bigint, end bigint")
+    matches = stages.keep(later.select(
+        "key", "place", "hash", "n", "before", "after", F.col("first.before").alias("first_before"), F.col("first.after").alias("first_after"),
+        apart.cast("bigint").alias("apart")).mapInArrow(extend, f"key {name}, start bigint, end bigint, passage bigint"), "matches")
+    for done in (repeated, firsts):
+        stages.drop(done)
+    others = matches.where("passage is not null")
+    origin = others.groupBy("passage").agg(F.min(F.struct("key", "start")).alias("first"), F.max(F.struct("key", "start")).alias("last"))
+    again = others.join(origin.where("first != last").select("passage", "first"), "passage").where(
+        (F.col("key") != F.col("first.key")) | (F.col("start") - F.col("first.start") >= min_words))
+    return matches.where("passage is null").select("key", "start", "end").unionByName(again.select("key", "start", "end"))
 
 
 def without_words(text: str, runs: list[tuple[int, int]]) -> tuple[str, int, int]:

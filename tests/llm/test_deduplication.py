@@ -109,6 +109,29 @@ def test_repeated_passages_equal_a_comparison_of_all_runs(spark):
     assert line_dedup.remove_repeats(frame.limit(0)).count() == 0
 
 
+def test_a_shorter_quotation_does_not_hide_a_repeated_passage(spark):
+    pick = random.Random(11)
+    fresh = (f"w{i}" for i in range(10 ** 6))
+    some = lambda n: [next(fresh) for _ in range(n)]
+    docs = []
+    for i in range(0, 900, 3):
+        passage = some(pick.randint(20, 26))
+        at, size = pick.randint(0, 6), pick.randint(10, 19)
+        docs += [(i, some(15) + passage[at:at + size] + some(15)), (i + 1, some(15) + passage + some(15)), (i + 2, some(15) + passage + some(15))]
+    docs = [(i, " ".join(words)) for i, words in docs]
+    out = line_dedup.remove_repeats(spark.createDataFrame(docs, "doc_id int, text string"), min_words=20)
+    cut = brute_cuts(docs, 20)
+    assert {r["doc_id"]: r["repeats"]["words"] for r in out.collect()} == {i: len(cut[i]) for i, _ in docs}
+
+
+def test_a_passage_repeated_in_a_row_stays_once(spark):
+    for n in (20, 23, 29, 45):
+        for times in (2, 3, 7):
+            words = [f"w{i}" for i in range(n)]
+            docs = spark.createDataFrame([(1, " ".join(["before", *words * times, "after"]))], "doc_id int, text string")
+            assert line_dedup.remove_repeats(docs, min_words=20).first()["text"].split() == ["before", *words, "after"]
+
+
 def test_white_space_around_a_cut():
     def cut(text, *runs):
         return line_dedup.without_words(text, list(runs))
