@@ -88,11 +88,19 @@ def parse(html: str | None) -> Node:
     return tree.root
 
 
+def _holds_article(node: Node) -> bool:
+    return node.tag in _ARTICLE or any(map(_holds_article, node.children))
+
+
 def _other(node: Node, inside: bool) -> bool:
-    """Whether an element is something else than the article; a header inside the article is part of it."""
+    """Whether an element is something else than the article; a header inside the article is part of it.
+
+    A name counts as a whole, so ``no-sidebar`` is no sidebar, and never for the page or what holds its article.
+    """
     if node.tag in _OTHER or node.tag == "header" and not inside:
         return True
-    return " " in node.label and not _OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", node.label.partition(" ")[2]))
+    named = " " in node.label and not _OTHER_NAMES.isdisjoint(node.label.split()[1:])
+    return named and node.tag not in ("html", "body") and not _holds_article(node)
 
 
 def blocks(root: Node) -> list[tuple[str, str, bool]]:
