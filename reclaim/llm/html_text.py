@@ -1,9 +1,9 @@
 """The main text of web pages, by wrapper induction.
 
-Pages of one host share a template.  The trees of a few of them are aligned by simple
-tree matching (Yang, 1991): text that is the same in all aligned nodes belongs to the
-template, text that varies is content.  What a page marks as something else than its
-article, such as menus, adverts, forms and comments, is left out whether it varies or
+Pages of one host share templates.  The blocks of text of all its pages are aligned by their
+paths, the names of the elements around them: a text that most pages with such a path repeat
+there belongs to a template, text that varies is content.  What a page marks as something else
+than its article, such as menus, adverts, forms and comments, is left out whether it varies or
 not, and where a page marks its article, that is the content.
 """
 
@@ -15,14 +15,14 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reclaim.llm.text import SPACES
 from reclaim.sources.stages import Stages
 
-#: Pages of a host from which its template is learned, and children of a node that are aligned.
-PAGES, CHILDREN = 6, 60
+#: Different pages of a host that must repeat a text before it can belong to a template.
+PAGES = 3
 #: Elements nested deeper than this are taken as siblings.
 DEPTH = 100
 
@@ -39,8 +39,6 @@ _OTHER_NAMES = frozenset("ad ads advert adverts advertisement advertising banner
                          "contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice popup promo "
                          "related respond share sharing sidebar social sponsored subscribe widget".split())
 _ARTICLE = frozenset(("article", "main"))
-#: Stands for text that differs between pages; a parsed page has no null character.
-_VARYING = "\0"
 
 
 class Node:
@@ -135,41 +133,29 @@ def blocks(root: Node) -> list[tuple[str, str, bool]]:
     return out
 
 
-def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """The largest matching of two trees that keeps order and parents: its size and pairs of nodes."""
-    if a.label != b.label:
-        return 0, []
-    left, right = (x.children if len(x.children) <= CHILDREN else x.children[:CHILDREN // 2] + x.children[-CHILDREN // 2:] for x in (a, b))
-    best = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left, 1):
-        for j, y in enumerate(right, 1):
-            size, pairs = align(x, y)
-            best[i][j] = max((best[i - 1][j][0], (i - 1, j, ())), (best[i][j - 1][0], (i, j - 1, ())),
-                             (best[i - 1][j - 1][0] + size, (i - 1, j - 1, pairs)), key=lambda option: option[0])
-    pairs, i, j = [(a, b)], len(left), len(right)
-    while i and j:
-        i, j, more = best[i][j][1]
-        pairs.extend(more)
-    return best[-1][-1][0] + 1, pairs
-
-
 def _mark(path: str, text: str) -> int:
     return xxhash.xxh3_64_intdigest(f"{path}\n{text}".encode()) - (1 << 63)
 
 
-def template(pages: list[str | None]) -> list[int]:
-    """Marks of the blocks that are the same in the aligned nodes of all pages; none for under three pages."""
-    first, *others = (parse(page) for page in pages)
-    if len(others) < 2:
-        return []
-    constant = [{id(x) for x, y in align(first, other)[1] if x.text == y.text} for other in others]
-    nodes = [first]
-    while nodes:
-        node = nodes.pop()
-        nodes.extend(node.children)
-        if not node.tag and not all(id(node) in same for same in constant):
-            node.text = _VARYING
-    return sorted(_mark(path, text) for path, text, _ in blocks(first) if _VARYING not in text)
+def templates(rows: DataFrame, stages: Stages) -> DataFrame:
+    """(host, marks): the blocks of text that the pages of each host repeat, from (host, html).
+
+    A text counts among the pages that have its path, so pages without text or with another
+    layout do not matter.  Pages with the same blocks count once.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("path", pa.int64()), ("mark", pa.int64())]))
+        for batch in batches:
+            found = [sorted({(_mark(path, ""), _mark(path, text)) for path, text, _ in blocks(parse(h.as_py()))}) for h in batch["html"]]
+            page = pa.array([_mark("", repr(some)) for some in found], pa.int64())
+            marks = pa.array([[{"path": p, "mark": m} for p, m in some] for some in found], kind)
+            yield pa.RecordBatch.from_arrays([batch["host"], page, marks], ["host", "page", "marks"])
+
+    seen = rows.select("host", "html").mapInArrow(run, "host string, page bigint, marks array<struct<path: bigint, mark: bigint>>")
+    seen = stages.keep(seen.dropDuplicates(["host", "page"]), "blocks")
+    paths = seen.select("host", F.explode(F.array_distinct("marks.path")).alias("path")).groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"))
+    texts = seen.select("host", F.inline("marks")).groupBy("host", "path", "mark").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= PAGES)
+    return texts.join(paths, ["host", "path"]).where("2 * n > pages").groupBy("host").agg(F.collect_list("mark").alias("marks"))
 
 
 def main_text(html: str | None, marks: frozenset[int] = frozenset()) -> str:
@@ -189,17 +175,11 @@ def host(url: Column) -> Column:
 def extract(pages: DataFrame, html: str = "html", url: str = "url", key: str = "page_id") -> DataFrame:
     """(``key``, ``url``, text) for every page; the text is empty where there is none.
 
-    A host's template is learned from ``PAGES`` of its pages, picked by a hash of the key.
+    Templates are learned from all pages of a host.
     """
     stages = Stages(pages.sparkSession, "html-text")
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"), host(F.col(url)).alias("host"))
-    few = rows.withColumn("n", F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("key"), "key"))).where(F.col("n") <= PAGES)
-
-    def learn(group: tuple, some: pa.Table) -> pa.Table:
-        return pa.table({"host": [group[0]], "marks": pa.array([template(some["html"].to_pylist())], pa.list_(pa.int64()))})
-
-    templates = few.select("host", "html").groupBy("host").applyInArrow(learn, "host string, marks array<bigint>")
-    joined = rows.join(stages.keep(templates.where(F.size("marks") > 0), "templates"), "host", "left").select("key", "url", "html", "marks")
+    joined = rows.join(stages.keep(templates(rows, stages), "templates"), "host", "left").select("key", "url", "html", "marks")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
