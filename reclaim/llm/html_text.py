@@ -4,7 +4,8 @@ Pages of one host share templates.  The blocks of text of all its pages are alig
 paths, the names of the elements around them: a text that most pages with such a path repeat
 there belongs to a template, text that varies is content.  What a page marks as something else
 than its article, such as menus, adverts, forms and comments, is left out whether it varies or
-not, and where a page marks its article, that is the content.
+not.  An article element that has most of the varying text is the content; smaller ones, such
+as teasers, do not replace the text around them.
 """
 
 from __future__ import annotations
@@ -159,13 +160,13 @@ def templates(rows: DataFrame, stages: Stages) -> DataFrame:
 
 
 def main_text(html: str | None, marks: frozenset[int] = frozenset()) -> str:
-    """The text of a page's article, its blocks joined by one space.
+    """The text of a page outside its template, its blocks joined by one space.
 
-    Where the page has no article element, it is every block outside the template.
+    Where article elements have at least half of it, only theirs.
     """
-    found = blocks(parse(html))
-    inside = [text for _, text, within in found if within]
-    return " ".join(inside or [text for path, text, _ in found if _mark(path, text) not in marks])
+    varying = [(text, within) for path, text, within in blocks(parse(html)) if _mark(path, text) not in marks]
+    inside = " ".join(text for text, within in varying if within)
+    return inside if 2 * len(inside) >= sum(len(text) for text, _ in varying) else " ".join(text for text, _ in varying)
 
 
 def host(url: Column) -> Column:
