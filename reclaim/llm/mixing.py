@@ -53,13 +53,18 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", key: str =
     document without words is taken as often as others of its source and adds nothing.
     ``seed`` fixes the offset of each source, so reruns agree.
     """
-    stages = Stages(docs.sparkSession, "mix")
-    sized = stages.keep(docs.select(F.col(key), F.col(source).alias("source"),
-                                    F.size(words(F.col(text))).cast("bigint").alias("size")), "sizes")
+    rows = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("id"), F.col(source).alias("source"), F.col(text).alias("text"))
+    return _mixed(rows, Stages(docs.sparkSession, "mix"), weights, most, seed).select(
+        F.col("key").alias(key), "source", "size", "source_size", "target", "copies")
+
+
+def _mixed(rows: DataFrame, stages: Stages, weights: Sequence[int], most: int, seed: int) -> DataFrame:
+    """The mix of (key, id, source, text), where ``id`` tells rows with equal keys apart."""
+    sized = stages.keep(rows.select("key", "id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size")), "sizes")
     sources = stages.keep(targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), stages, weights, most), "targets")
-    ranked = stages.keep(rank_in_groups(sized, ["source"], ["size", F.xxhash64(F.lit(seed), F.col(key)), key], stages), "ranks")
+    ranked = stages.keep(rank_in_groups(sized, ["source"], ["size", F.xxhash64(F.lit(seed), F.col("key")), "key", "id"], stages), "ranks")
     joined = ranked.join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-    return joined.select(key, "source", "size", "source_size", "target", _copies(most, seed).alias("copies"))
+    return joined.select("key", "id", "source", "size", "source_size", "target", _copies(most, seed).alias("copies"))
 
 
 def _copies(most: int, seed: int) -> Column:
@@ -74,9 +79,12 @@ def take(docs: DataFrame, source: str = "source", text: str = "text", key: str =
          weights: Sequence[int] = (5, 2, 1), most: int = 3, seed: int = 42) -> DataFrame:
     """The mix itself: each document as many times as it is taken, with its own columns.
 
-    ``key`` must be unique; rows with a null key are not taken.
+    Keys may repeat or be null; every row is taken on its own.
     """
-    copies = mix(docs, source, text, key, weights, most, seed).where("copies > 0").select(
-        F.col(key).alias("_key"), F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
+    stages = Stages(docs.sparkSession, "take")
+    rows = stages.keep(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("id")), "rows")
+    fields = [F.col(f"row.`{c}`").alias(name) for c, name in ((key, "key"), (source, "source"), (text, "text"))]
+    copies = _mixed(rows.select("id", *fields), stages, weights, most, seed).where("copies > 0").select(
+        "id", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
     # The copies grow with the corpus, so they are merged and never broadcast.
-    return docs.join(copies.hint("merge"), docs[key] == copies["_key"]).select(*[docs[c] for c in docs.columns])
+    return rows.join(copies.hint("merge"), "id").select("row.*")

@@ -146,7 +146,14 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
 
 
 def keep_one(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = 5, distance: int = 3) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest key."""
-    groups = near_duplicates(docs, text, key, shingle, distance).where(F.col(key) == F.col("component_id"))
-    # The kept keys grow with the corpus, so they are merged and never broadcast.
-    return docs.join(groups.select(key).distinct().hint("merge"), key, "left_semi")
+    """One document of each group of near-duplicates: the one with the smallest key, null last.
+
+    Rows are told apart by a number of their own, so keys may repeat.
+    """
+    stages = Stages(docs.sparkSession, "keep-one")
+    rows = stages.keep(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("id")), "rows")
+    own = F.col(f"row.`{key}`")
+    places = rows.select(F.struct(own.isNull().alias("none"), own.alias("key"), "id").alias("place"), F.col(f"row.`{text}`").alias("text"))
+    groups = near_duplicates(places, "text", "place", shingle, distance).where(F.col("place.id") == F.col("component_id.id"))
+    # The kept rows grow with the corpus, so they are merged and never broadcast.
+    return rows.join(groups.select("place.id").hint("merge"), "id", "left_semi").select("row.*")
