@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from reclaim.llm.text import GAP, SPACES, bind, words
 
 #: Phrases of page furniture; a short line that holds one is boilerplate.
-BOILERPLATE = ("all rights reserved", "cookie", "privacy policy", "terms of use", "terms of service",
+BOILERPLATE = ("all rights reserved", "use cookies", "uses cookies", "use of cookies", "accept cookies", "accept all cookies",
+               "cookie policy", "cookie settings", "cookie preferences", "cookie notice", "privacy policy", "terms of use", "terms of service",
                "enable javascript", "lorem ipsum", "click here", "subscribe to our", "sign up for")
 RUN = 5
 
@@ -50,14 +51,16 @@ def good_line(line: Column) -> Column:
     """Whether a line passes the punctuation, navigation and boilerplate rules.
 
     * punctuation: at most one word in five carries a run of marks such as ``!!`` or ``###``
-    * navigation: at most one lone separator (``|``, ``>``, ``»``) to every five words
+    * navigation: at most one lone separator (``|``, ``>``, ``»``) to every five words, not
+      counting those that start the line, as a bullet or a quotation mark does
     * boilerplate: no phrase of page furniture in a line of up to thirty words
 
     A line without words passes; there is nothing in it to judge.
     """
     n = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
     marks = F.regexp_count(line, F.lit(r"[!?#$%&*=~_]{2,}"))
-    separators = F.regexp_count(line, F.lit(r"(?<![^\x20\x09-\x0D])[|>»›•](?![^\x20\x09-\x0D])"))
+    listed = F.regexp_replace(line, r"^[\x20\x09-\x0D|>»›•]+(?=[^\x20\x09-\x0D|>»›•])", "")
+    separators = F.regexp_count(listed, F.lit(r"(?<![^\x20\x09-\x0D])[|>»›•](?![^\x20\x09-\x0D])"))
     furniture = F.lower(line).rlike("|".join(BOILERPLATE))
     return (marks * 5 <= n) & (separators * 5 <= n) & ~((n <= 30) & furniture)
 

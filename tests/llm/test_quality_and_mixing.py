@@ -1,6 +1,8 @@
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from reclaim.llm import mixing, quality
 
 ODD = [(1, None, "a"), (2, "", "a"), (3, " \n\t ", None), (4, "one two three four five " * 9, "b"),
@@ -37,6 +39,13 @@ def test_lines_go_before_documents(spark):
     assert kept == {1: prose, 2: prose}
 
 
+def test_recipes_are_no_page_furniture(spark):
+    lines = {"Bake the cookies for ten minutes.": True, "• 2 large eggs": True, "> Yes": True, "This site uses cookies.": False,
+             "Read our Cookie Policy": False, "Home | News | Help": False, "| Home | News": False, "|": False}
+    found = spark.createDataFrame([(x,) for x in lines], "line string").select("line", quality.good_line(F.col("line")).alias("good"))
+    assert {r["line"]: r["good"] for r in found.collect()} == lines
+
+
 def brute_targets(sizes, weights=(5, 2, 1), most=3):
     sources = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % len(weights)] for i, s in enumerate(sources)}
