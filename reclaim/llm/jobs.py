@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reclaim.llm import html_text, line_dedup, mixing, packing, pii, quality, simhash, token_files, warc
+from reclaim.llm import html_text, line_dedup, mixing, packing, pii, quality, simhash, token_files, warc, whitening
 from reclaim.llm.exact_dedup import DigestIndex
 from reclaim.llm.tokens import tokenizer_file
 from reclaim.sources.stages import Stages
@@ -95,3 +95,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents with the source weights 5, 2 and 1 in turn."""
     mixed = mixing.mix(_read(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings, in steps of 1/64, on up to 32 axes; one row per vector and axis."""
+    rows = whitening.usable(_read(spark, folder, "embeddings"), "embedding").select("vec_id", F.transform(
+        "embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000).alias("steps"))
+    fitted = whitening.fit(rows, "steps", components=32)
+    sums = F.array(*[F.lit(int(s)) for s in fitted.sums]).cast("array<bigint>")
+    apart = F.zip_with("steps", sums, lambda x, s: fitted.count * x - s)
+    shares = F.array(*[F.lit(float(v / fitted.total)) for v in fitted.variances]).cast("array<double>")
+    white = whitening.whiten(rows, fitted, "steps").select(
+        "vec_id", F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, d: total + d * d).alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return white.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.count).cast("bigint").alias("n"), "deviation", "whitened",
+                        F.get(shares, F.col("place")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
