@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reclaim.llm import html_text, line_dedup, mixing, packing, pii, quality, simhash, token_files, warc, whitening
+from reclaim.llm import html_text, line_dedup, mixing, packing, pii, quality, simhash, substring_dedup, token_files, warc, whitening
 from reclaim.llm.exact_dedup import DigestIndex
 from reclaim.llm.tokens import tokenizer_file
 from reclaim.sources.stages import Stages
@@ -109,3 +109,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, d: total + d * d).alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
     return white.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.count).cast("bigint").alias("n"), "deviation", "whitened",
                         F.get(shares, F.col("place")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def without_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of 35 or more words that stand anywhere else."""
+    found = substring_dedup.remove_repeats(_read(spark, folder, "documents").select("doc_id", "text"), size=35)
+    return found.select("doc_id", F.col("repeats.words").alias("n_words"), F.col("repeats.removed").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
