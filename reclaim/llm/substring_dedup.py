@@ -2,8 +2,9 @@
 
 A window is ``size`` consecutive words.  A first pass over the texts fills a count-min sketch:
 every task counts in a sketch of its own, and the tasks' sketches are added up.  Its counts are
-never too low, so a window that it counts once stands once.  A second pass hashes only the
-windows that may be repeated and groups them exactly.
+never too low, so a window that it counts once stands once.  A second pass gives out only the
+windows that may be repeated, and these are grouped exactly: first whole stretches of them, then
+single windows where a stretch is not repeated as a whole.
 
 The sketch counts a window by one short run of words inside it, the one with the smallest hash.
 Equal windows choose the same run, so a window is never more frequent than its run, and
@@ -154,26 +155,80 @@ def sketch(texts: DataFrame, size: int, stages: Stages) -> Sketch:
     return Sketch(width, [b"".join(row) for row in rows])
 
 
-def repeated_windows(texts: DataFrame, size: int, stages: Stages) -> DataFrame:
-    """(id, at): every window whose words also start at another place, by its first word; ``texts`` has (id, text)."""
+def _stretches(words: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Stretches of neighbouring windows that are counted by the same run: first window, number of windows, run."""
+    least = chosen_runs(words, size)[0]
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(least)), bool), least[1:] != least[:-1]]))
+    return first, np.diff(np.append(first, len(least))), least[first]
+
+
+def _summed_up(windows: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """One hash for all windows of each stretch, in order."""
+    place = np.arange(len(windows)) - np.repeat(first, length)
+    return np.add.reduceat(_mixed(windows + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), first)
+
+
+#: Two hashes of 64 bits stand for the words of a window, and two for those of a stretch.
+_STRETCH = "struct<at: int, n: int, run: bigint, a: bigint, b: bigint>"
+
+
+def _suspected(texts: DataFrame, size: int, stages: Stages) -> DataFrame:
+    """``texts`` with ``stretches``: the stretches of windows that may be repeated, if any."""
     found = texts.sparkSession.sparkContext.broadcast(sketch(texts, size, stages))
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text in zip(batch["id"].to_pylist(), batch["text"]):
+            rows, fields = [], []
+            for text in batch["text"]:
                 words = word_hashes((text.as_py() or "").encode().split())
-                at = np.flatnonzero(found.value.repeated(chosen_runs(words, size)[0]))
-                if len(at):
-                    a, b = (run_hashes(words, size, seed)[at].view(np.int64) for seed in (1, 2))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), key)), pa.array(at.astype(np.int32)), pa.array(a), pa.array(b)], ["id", "at", "a", "b"])
-
-    # Two hashes of 64 bits stand for the words of a window.
-    windows = stages.keep(texts.select("id", "text").mapInArrow(candidates, "id bigint, at int, a bigint, b bigint"), "windows")
-    twice = stages.keep(windows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("a", "b"), "repeated")
-    places = stages.keep(windows.join(twice, ["a", "b"], "left_semi").select("id", "at"), "places")
-    stages.drop(windows)
-    stages.drop(twice)
-    return places
+                first, length, runs = _stretches(words, size)
+                some = found.value.repeated(runs)
+                rows.append(int(some.sum()))
+                if rows[-1]:
+                    a, b = (_summed_up(run_hashes(words, size, seed), first, length) for seed in (1, 2))
+                    fields.append(np.stack([first.astype(np.uint64), length.astype(np.uint64), runs, a, b])[:, some])
+            at, n, *hashes = np.concatenate([*fields, np.empty((5, 0), np.uint64)], 1)
+            struct = pa.StructArray.from_arrays([pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32)), *[pa.array(h.view(np.int64)) for h in hashes]], ["at", "n", "run", "a", "b"])
+            edges = pa.array(np.concatenate([[0], np.cumsum(rows)]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(edges, struct)], [*batch.schema.names, "stretches"])
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.schema.fields)
+    return texts.mapInArrow(run, f"{fields}, stretches array<{_STRETCH}>")
+
+
+def repeated_windows(suspects: DataFrame, size: int, stages: Stages) -> DataFrame:
+    """(id, at, n): every window whose words also start at another place, as its place in the text and that of the n - 1 after it.
+
+    ``suspects`` has (id, text, stretches).  Whole stretches are grouped first: those that stand
+    more than once need no closer look.  Of the others each window is grouped, together with the
+    windows of one stretch of each repeated kind that has the same run, as those may hold it too.
+    """
+    stretches = stages.keep(suspects.select("id", F.inline("stretches")), "stretches")
+    kinds = stages.keep(stretches.groupBy("a", "b").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "at", "n", "run")).alias("one"))
+                        .where("times > 1").drop("times"), "kinds")
+    judged = stages.keep(stretches.join(kinds.select("a", "b", F.lit(True).alias("whole")), ["a", "b"], "left").select("id", "at", "n", "run", "whole"), "judged")
+    open_ones = judged.where("whole IS NULL")
+    examples = kinds.select("one.*").join(open_ones.select("run").distinct(), "run", "left_semi")
+    ranges = open_ones.withColumn("asked", F.lit(True)).unionByName(examples.withColumn("asked", F.lit(False)), allowMissingColumns=True)
+    ranges = stages.keep(ranges.groupBy("id").agg(F.collect_list(F.struct("at", "n", "asked")).alias("ranges")), "ranges")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text, some in zip(batch["id"].to_pylist(), batch["text"], batch["ranges"]):
+                words = word_hashes(text.as_py().encode().split())
+                first, length, asked = (some.values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+                at = np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
+                a, b = (run_hashes(words, size, seed)[at].view(np.int64) for seed in (1, 2))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), key)), pa.array(at.astype(np.int32)), pa.array(np.repeat(asked, length)), pa.array(a), pa.array(b)],
+                                                 ["id", "at", "asked", "a", "b"])
+
+    texts = suspects.select("id", "text").join(ranges, "id").select("id", "text", "ranges")
+    windows = stages.keep(texts.mapInArrow(run, "id bigint, at int, asked boolean, a bigint, b bigint"), "windows")
+    twice = stages.keep(windows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("a", "b"), "repeated")
+    single = stages.keep(windows.where("asked").join(twice, ["a", "b"], "left_semi").select("id", "at", F.lit(1).alias("n")), "places")
+    for done in (stretches, kinds, ranges, windows, twice):
+        stages.drop(done)
+    return judged.where("whole").select("id", "at", "n").unionByName(single)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", size: int = 35, output: str = "repeats") -> DataFrame:
@@ -188,23 +243,24 @@ def remove_repeats(docs: DataFrame, text: str = "text", size: int = 35, output:
     stages = Stages(docs.sparkSession, "substrings")
     names = [c for c in docs.columns if c != output]
     own = {c: f"c{i}" for i, c in enumerate(names) if c != text}
-    rows = stages.keep(docs.select(F.monotonically_increasing_id().alias("id"), F.col(f"`{text}`").alias("text"),
-                                   *[F.col(f"`{c}`").alias(short) for c, short in own.items()]), "rows")
-    places = repeated_windows(rows, size, stages)
-    starts = places.groupBy("id").agg(F.collect_list("at").alias("starts"))
-    joined = rows.join(starts, "id", "left").drop("id")
+    rows = docs.select(F.monotonically_increasing_id().alias("id"), F.col(f"`{text}`").alias("text"), *[F.col(f"`{c}`").alias(short) for c, short in own.items()])
+    rows = stages.keep(_suspected(rows, size, stages), "rows")
+    # Most texts have no suspect; they are never shuffled.
+    suspects = rows.where(F.size("stretches") > 0)
+    found = repeated_windows(suspects, size, stages).groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("found"))
+    joined = suspects.drop("stretches").join(found, "id", "left").unionByName(rows.where(F.size("stretches") == 0).drop("stretches"), allowMissingColumns=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, before, removed = [], [], []
-            for whole, at in zip(batch["text"], batch["starts"]):
+            for whole, some in zip(batch["text"], batch["found"]):
                 words = (whole.as_py() or "").encode().split()
                 gone = 0
-                if at.is_valid:
+                if some.is_valid:
                     edges = np.zeros(len(words) + 1, np.int32)
-                    first = at.values.to_numpy()
+                    first, length = (some.values.field(k).to_numpy() for k in range(2))
                     np.add.at(edges, first, 1)
-                    np.add.at(edges, first + size, -1)
+                    np.add.at(edges, first + length + size - 1, -1)
                     covered = np.cumsum(edges[:-1]) > 0
                     gone = int(covered.sum())
                 before.append(len(words))
