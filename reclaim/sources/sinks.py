@@ -11,14 +11,17 @@ writing, with ``observe``, not by scanning the output again.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
 from reclaim.functions.time import instant, to_utc_datetime
+from reclaim.sources.stages import Stages
 
 
 def conform_to_schema(df: DataFrame, schema: StructType | Sequence[StructField]) -> DataFrame:
@@ -36,6 +39,9 @@ def conform_to_schema(df: DataFrame, schema: StructType | Sequence[StructField])
         src = F.col(f.name)
         safe = src.try_cast(f.dataType)
         own = df.schema[f.name].dataType
+        if own == f.dataType:
+            cols.append(src.alias(f.name, metadata={"comment": comment}))
+            continue
         lost = safe.isNull()
         if isinstance(own, NumericType) and isinstance(f.dataType, NumericType):
             lost = lost | (safe.try_cast(own) != src)
@@ -61,7 +67,8 @@ def default_location(spark: SparkSession, purpose: str) -> str:
 
 
 _COMMIT_SCHEMA = ("table_name string, run_key string, version string, paths array<string>, row_count bigint, "
-                  "committed_at timestamp, seq bigint")
+                  "committed_at timestamp, seq bigint, columns string, key string, parts int")
+_PART = "key_part"
 
 
 class TableStore:
@@ -75,6 +82,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._published: dict[str, dict] = {}
+        self._own_parts: dict[str, set[str]] = {}
 
     def _commit_dir(self, name: str) -> str:
         return f"{self.root}/_commits/{name}"
@@ -101,31 +109,111 @@ class TableStore:
         rows = c.orderBy(F.col("seq").desc(), F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect()
         return rows[0].asDict() if rows else None
 
-    def read(self, name: str) -> DataFrame:
+    def _folder(self, path: str):
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+    def _committed(self, name: str) -> dict:
         rec = self.latest_commit(name)
         if rec is None:
             raise ValueError(f"table {name} has no committed version in {self.root}")
-        return self.spark.read.parquet(*rec["paths"])
+        return rec
+
+    def _rows(self, rec: dict, paths: Sequence[str]) -> DataFrame:
+        columns = StructType.fromJson(json.loads(rec["columns"]))
+        return self.spark.read.schema(columns).parquet(*paths) if paths else self.spark.createDataFrame([], columns)
 
-    def write(self, name: str, df: DataFrame, run_key: str = "", append: bool = False) -> dict:
-        """Write ``df`` as a new version of ``name`` and publish it; returns the commit record."""
-        prev = self.latest_commit(name) if append else None
+    def read(self, name: str) -> DataFrame:
+        rec = self._committed(name)
+        return self._rows(rec, rec["paths"])
+
+    def _write_files(self, name: str, df: DataFrame, key: str | None, parts: int | None) -> tuple[str, list[str], int]:
+        """Write a new version folder: its version, the paths to read and the number of rows."""
         version = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/v={version}"
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
-        n = int(obs.get["n"])
-        paths = ([*prev["paths"], path] if prev else [path])
-        total = (int(prev["row_count"]) + n) if prev else n
-        last = prev if append else self.latest_commit(name)
+        counted = df.observe(obs, F.count(F.lit(1)).alias("n"))
+        if key is None:
+            counted.write.mode("errorifexists").parquet(path)
+            return version, [path], int(obs.get["n"])
+        dealt = counted.repartition(parts, key).withColumn(_PART, self._part(key, parts))
+        dealt.write.mode("errorifexists").partitionBy(_PART).parquet(path)
+        files, folder = self._folder(path)
+        names = [status.getPath().getName() for status in files.listStatus(folder)]
+        return version, [f"{path}/{n}" for n in sorted(names) if n.startswith(f"{_PART}=")], int(obs.get["n"])
+
+    @staticmethod
+    def _part(key: str, parts: int) -> Column:
+        return F.pmod(F.hash(key), F.lit(parts))
+
+    def _publish(self, name: str, last: dict | None, **what) -> dict:
         seq = int(last["seq"]) + 1 if last else 0
-        rec = {"table_name": name, "run_key": run_key, "version": version, "paths": paths,
-               "row_count": total, "committed_at": _dt.datetime.now(_dt.timezone.utc), "seq": seq}
+        rec = {"table_name": name, "committed_at": _dt.datetime.now(_dt.timezone.utc), "seq": seq, "key": None, "parts": None, **what}
         self.spark.createDataFrame([rec], _COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-            f"{self._commit_dir(name)}/{seq:012d}-{version}")
+            f"{self._commit_dir(name)}/{seq:012d}-{rec['version']}")
         self._published[name] = rec
         return rec
 
+    def write(self, name: str, df: DataFrame, run_key: str = "", append: bool = False, key: str | None = None) -> dict:
+        """Write ``df`` as a new version of ``name`` and publish it; returns the commit record.
+
+        With ``key``, the table has as many parts as the session has shuffle partitions, so that
+        they grow in number and not in size.
+        """
+        last = self.latest_commit(name)
+        prev = last if append else None
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if key else None
+        version, paths, n = self._write_files(name, df, key, parts)
+        return self._publish(name, last, run_key=run_key, version=version, paths=[*(prev["paths"] if prev else []), *paths],
+                             row_count=n + (int(prev["row_count"]) if prev else 0), columns=df.schema.json(), key=key, parts=parts)
+
+    def upsert(self, name: str, rows: DataFrame, match: Sequence[str], stamp: Column | None = None, run_key: str = "") -> DataFrame:
+        """Insert ``rows``, or replace the stored rows that have the same ``match`` columns; returns those that changed.
+
+        ``rows`` has at most one row for each ``match``, which includes the table's key, and all
+        columns but ``last_update_ts``; that is set to ``stamp`` in changed rows.  Equal rows stay
+        as they are, also their ``last_update_ts``, and without any change no version is written.
+        """
+        rec = self._committed(name)
+        part, stages = self._part(rec["key"], rec["parts"]), Stages(self.spark, "upsert")
+        rows = stages.keep(rows, "rows")
+
+        def stored(parts: set[int]) -> DataFrame:
+            return self._rows(rec, [p for p in rec["paths"] if int(p.rpartition("=")[2]) in parts])
+
+        def same(a: DataFrame, b: DataFrame) -> Column:
+            return reduce(Column.__and__, [a[c].eqNullSafe(b[f"_{c}"]) for c in match])
+
+        def touched(df: DataFrame) -> set[int]:
+            return {r[0] for r in df.select(part).distinct().collect()}
+
+        old = stored(touched(rows)).select(*[F.col(c).alias(f"_{c}") for c in match], F.struct(*rows.columns).alias("_old"))
+        new = F.struct(*[rows[c] for c in rows.columns])
+        changed = rows.join(old, same(rows, old), "left").where(~new.eqNullSafe(F.col("_old")))
+        changed = stages.keep(changed.select(*rows.columns, F.col("_old").isNull().alias("_is_new")), "changed")
+        found = changed.agg(F.count(F.lit(1)), F.count_if("_is_new")).first()
+        changed = changed.drop("_is_new")
+        if not found[0]:
+            return changed
+        parts = touched(changed)
+        before, keys = stored(parts), changed.select(*[F.col(c).alias(f"_{c}") for c in match])
+        fresh = changed if stamp is None else changed.withColumn("last_update_ts", stamp)
+        merged = before.join(keys, same(before, keys), "left_anti").unionByName(fresh).select(*before.columns)
+        version, paths, _ = self._write_files(name, merged, rec["key"], rec["parts"])
+        kept = [p for p in rec["paths"] if int(p.rpartition("=")[2]) not in parts]
+        self._publish(name, rec, run_key=run_key, version=version, paths=[*kept, *paths], row_count=int(rec["row_count"]) + found[1],
+                      columns=rec["columns"], key=rec["key"], parts=rec["parts"])
+        self._retire(name, set(paths), {*kept, *paths} | set(rec["paths"]))
+        return changed
+
+    def _retire(self, name: str, written: set[str], needed: set[str]) -> None:
+        """Remove parts that earlier calls of this writer's ``upsert`` wrote and neither of the last two versions has."""
+        own = self._own_parts.setdefault(name, set())
+        for path in own - needed:
+            files, folder = self._folder(path)
+            files.delete(folder, True)
+        self._own_parts[name] = (own & needed) | written
+
 
 def write_snapshot(store: TableStore, name: str, df: DataFrame, load_ts, append: bool = False,
                    run_key: str = "") -> DataFrame:
