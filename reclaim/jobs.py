@@ -28,9 +28,11 @@ def review(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Review:
 def _published(r: Review, name: str, df: DataFrame, location: str | None) -> DataFrame:
     """Write ``df`` as table ``name`` stamped with ``last_update_ts = as_of`` into a table store
     (``location``, else a fresh folder under the checkpoint folder) and return the stored rows."""
+    from reclaim.plans import schemas
     from reclaim.sources.sinks import TableStore, default_location
     store = TableStore(r.spark, location or default_location(r.spark, "review_tables"))
-    store.write(name, df.withColumn("last_update_ts", r.as_of))
+    stamped = df.withColumn("last_update_ts", r.as_of)
+    store.write(name, schemas.conform(name, stamped) if name in schemas.TABLES else stamped)
     return store.read(name).drop("last_update_ts")
 
 
@@ -365,6 +367,25 @@ def resume_refresh(spark, root, location, as_of=DEFAULT_AS_OF) -> DataFrame:
     return refresh(spark, root, location, as_of, resume=True)
 
 
+def account_balance_history(spark, root) -> DataFrame:
+    """Each detail account's balance at every date that prices and snapshots allow."""
+    from reclaim.plans.history import account_balance_history as history
+    return history(review(spark, root))
+
+
+def longest_contact_gap(spark, root, as_of=DEFAULT_AS_OF, location=None) -> DataFrame:
+    """Each detail account's longest silence; the dated trail of its contacts is written as table contact_trail."""
+    from reclaim.plans import history
+    r = review(spark, root, as_of)
+    return history.longest_contact_gap(r, _published(r, "contact_trail", history.contact_trail(r), location))
+
+
+def review_table_profile(spark, root, location=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Data dictionary and completeness of the stored review tables: each column's type, comment and filled rows."""
+    from reclaim.plans.refresh import review_table_profile as profile
+    return profile(spark, root, location, as_of)
+
+
 # ---------------------------------------------------------------- sinks and audits
 
 def _fund_position_extract_schema():

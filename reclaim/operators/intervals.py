@@ -1,28 +1,29 @@
-"""Point-in-interval joins: an equality key plus a residual range condition.
-
-Because every join here has an equality key, Spark plans a hash or sort-merge join
-and never a nested loop; adaptive execution splits skewed keys.
-"""
+"""Points in time inside effective-dated intervals."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reclaim.functions.time import active_at
 
-from reclaim.functions.time import covers
+_SECONDS_PER_DAY = 86400
 
 
-def covering_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]],
-                  point: Column, begin: Column, end: Column, how: str = "inner") -> DataFrame:
-    """Join rows of ``left`` to rows of ``right`` with equal keys whose [begin, end] covers ``point``.
+def join_points(intervals: DataFrame, points: DataFrame, begin: str, end: str, point: str, days: int = 32) -> DataFrame:
+    """Every row of ``intervals`` with every row of ``points`` whose time lies in it (begin <= point < end).
 
-    ``keys`` pairs a left column with a right column.  Bounds are inclusive; a null
-    point or bound never matches, so ``left_anti`` keeps such rows.
+    Both sides are cut into blocks of ``days`` days and joined on the block, so Spark plans an
+    equality join instead of comparing all intervals with all points.  An interval is only spread
+    over blocks between the first and the last point.  A null bound or point never matches.
     """
-    cond = None
-    for lk, rk in keys:
-        c = left[lk] == right[rk]
-        cond = c if cond is None else cond & c
-    cond = cond & covers(begin, end, point)
-    return left.join(right, cond, how)
+    def block(ts: Column) -> Column:
+        return F.floor(F.unix_seconds(ts) / F.lit(days * _SECONDS_PER_DAY)).cast("int")
+
+    span = points.agg(F.min(point).alias("first"), F.max(point).alias("last"))
+    first, last = span.select("first").scalar(), span.select("last").scalar()
+    reach = intervals.where((F.col(begin) <= last) & (F.col(end) > first) & (F.col(begin) < F.col(end)))
+    blocks = F.sequence(block(F.greatest(F.col(begin), first)), block(F.least(F.col(end), last)))
+    spread = reach.withColumn("_block", F.explode(blocks))
+    return spread.join(points.withColumn("_block", block(F.col(point))), "_block").where(
+        active_at(F.col(begin), F.col(end), F.col(point))).drop("_block")

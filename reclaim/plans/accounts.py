@@ -407,7 +407,7 @@ def restriction_indicators(r: Review) -> DataFrame:
 # ---------------------------------------------------------------- the table
 
 BASE_COLUMNS = [
-    "acct_id", "sag_id", "serv_id", "account_type", "open_clsd_cd", "efftv_bgn_dt", "efftv_end_dt",
+    "acct_id", "sag_id", "serv_id", "account_type", "open_clsd_cd", "sag_efftv_bgn_dt", "sag_efftv_end_dt",
     "rtrmt_pln_typ_cd", "altn_sag_id", "ta_acct_id", "brokerage_acct_no",
     "rgstrn_no_of_nm_lns", *_REG_LINES, *[f"rgstrn_{c}" for c in _PLACE], "rgstrn_fogn_addr_fl",
     *_STREET, "rgstrn_typ_cd", "acct_estab_dt", "rpo_indicator", "escheated_indicator",
@@ -421,12 +421,22 @@ def build_account_base(r: Review) -> DataFrame:
     for add in (with_brokerage_number, with_registration_address, with_street_address, with_registration_type,
                 with_established_date, with_indicators):
         j = add(r, j)
-    return j.select(*BASE_COLUMNS)
+    return j.withColumnsRenamed({c: f"sag_{c}" for c in ("efftv_bgn_dt", "efftv_end_dt")}).select(*BASE_COLUMNS)
 
 
 def account_base(r: Review) -> DataFrame:
     """The account base, staged: later tables (detail, reports) start from its stored rows."""
-    return r.stage("account_base", lambda: build_account_base(r))
+    table = r.stage("account_base", lambda: build_account_base(r))
+    provide_accounts(r, table)
+    return table
+
+
+def provide_accounts(r: Review, table: DataFrame) -> None:
+    """Take base accounts and their links from the account base table from now on, not from the sources."""
+    rows = table.withColumnsRenamed({f"sag_{c}": c for c in ("efftv_bgn_dt", "efftv_end_dt")})
+    accounts = ["acct_id", "sag_id", "account_type", "serv_id", "efftv_bgn_dt", "efftv_end_dt", "rtrmt_pln_typ_cd"]
+    r.provide("base_accounts", rows.select(*accounts))
+    r.provide("resolve_links", rows.select(*accounts, "altn_sag_id", "ta_acct_id"))
 
 
 def build_stages(r: Review) -> list[tuple[str, DataFrame]]:

@@ -116,7 +116,7 @@ def client_owned_flag(r: Review) -> DataFrame:
     return _detail_base(r).select("acct_id", client_owned("account_type", "brokerage_acct_no").alias("client_owned_flag"))
 
 
-def _contact_pivot(r: Review) -> DataFrame:
+def contact_pivot(r: Review) -> DataFrame:
     """Per account with summary contacts: one (date, description) pair per pivoted type, in one aggregation."""
     summ = account_contact_summary(r)
     aggs = []
@@ -130,12 +130,12 @@ def _contact_pivot(r: Review) -> DataFrame:
 
 def pivot_contacts(r: Review) -> DataFrame:
     """One (date, description) pair per summary contact type, per detail account, accounts without contacts kept."""
-    return detail_accounts(r).select("acct_id").join(_contact_pivot(r), "acct_id", "left")
+    return detail_accounts(r).select("acct_id").join(contact_pivot(r), "acct_id", "left")
 
 
 def detail_columns() -> list[str]:
-    cols = ["acct_id", "sag_id", "serv_id", "altn_sag_id", "ta_acct_id", "account_type", "open_clsd_cd", "efftv_bgn_dt",
-            "efftv_end_dt", "rtrmt_pln_typ_cd", "brokerage_acct_no", "rgstrn_typ_cd", "acct_estab_dt",
+    cols = ["acct_id", "sag_id", "serv_id", "altn_sag_id", "ta_acct_id", "account_type", "open_clsd_cd", "sag_efftv_bgn_dt",
+            "sag_efftv_end_dt", "rtrmt_pln_typ_cd", "brokerage_acct_no", "rgstrn_typ_cd", "acct_estab_dt",
             "rpo_indicator", "escheated_indicator", "no_of_nm_lns", *LINE_COLUMNS, *PLACE_COLUMNS,
             "derived_ste_cd"]
     for stem, _ in CONTACT_PIVOT:
@@ -156,7 +156,7 @@ def account_detail(r: Review) -> DataFrame:
     """
     def build():
         j = jurisdiction_with_rule(r)
-        j = j.join(_contact_pivot(r), "acct_id", "left").join(pivot_owners(r), "acct_id", "left")
+        j = j.join(contact_pivot(r), "acct_id", "left").join(pivot_owners(r), "acct_id", "left")
         j = with_balance(r, j)
         j = j.withColumn("client_owned_flag", client_owned("account_type", "brokerage_acct_no"))
         return j.select(*detail_columns())
