@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -49,6 +50,12 @@ class TextEncoder:
         self.by_word = self._ids(" a \n b ") == apart and bool(apart)
         stems = [i for x in ("ab", ",", "cd", ".") for i in self._ids(x)]
         self.by_stem = self.by_word and self._ids("Ab, CD.") == stems
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix") or ""
+        vocabulary = self.tokenizer.get_vocab()
+        #: Bytes that each id stands for, if the vocabulary writes every byte as one character.
+        self._size = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self._size[i] = len(token.removesuffix(suffix))
         self._special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
@@ -103,7 +110,7 @@ class TextEncoder:
         code = np.fromiter(map(self._codes.__getitem__, word), np.int64, len(word))
         self._again[code[code < known]] = True
         if self._codes.new:
-            self._learn([w.decode() for w in self._codes.new], known)
+            self._learn(self._codes.new, known)
             self._codes.new.clear()
         return self._gather(code)
 
@@ -112,16 +119,24 @@ class TextEncoder:
         length = self._ends[code + 1] - start
         return self._flat[np.repeat(start - (np.cumsum(length) - length), length) + np.arange(length.sum())], length
 
-    def _learn(self, new: list[str], known: int) -> None:
-        """Encode new words as one text and tell by their places which ids are whose."""
-        found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-        starts = np.cumsum([0, *(len(word) + 1 for word in new[:-1])])
-        places = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
-        counts = np.bincount(np.searchsorted(starts, places, "right") - 1, minlength=len(new))
+    def _learn(self, new: list[bytes], known: int) -> None:
+        """Encode new words as one text and tell by the bytes that each id stands for which ids are whose."""
+        text = b" ".join(new).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        reached, ends = np.cumsum(self._size[ids]), np.cumsum(np.fromiter(map(len, new), np.int64, len(new)))
+        last = np.searchsorted(reached, ends)
+        if len(ids) and reached[-1] == ends[-1] and (reached[last] == ends).all():
+            counts = np.diff(last, prepend=-1)
+        else:
+            # The tokenizer changes some words' bytes, so the places of the ids in the text decide.
+            found = self.tokenizer.encode(text, add_special_tokens=False)
+            starts = np.cumsum([0, *(len(word.decode()) + 1 for word in new[:-1])])
+            places = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
+            ids, counts = np.array(found.ids, np.uint32), np.bincount(np.searchsorted(starts, places, "right") - 1, minlength=len(new))
         first, ends = self._ends[known], self._ends[known] + np.cumsum(counts)
         if ends[-1] > len(self._flat):
-            self._flat = np.concatenate([self._flat, np.empty(max(len(self._flat), len(found.ids)), np.uint32)])
-        self._flat[first:ends[-1]] = found.ids
+            self._flat = np.concatenate([self._flat, np.empty(max(len(self._flat), len(ids)), np.uint32)])
+        self._flat[first:ends[-1]] = ids
         self._ends[known + 1:known + 1 + len(new)] = ends
 
     def id_bytes(self) -> int:
