@@ -92,8 +92,9 @@ def tax_form_events(spark, root) -> DataFrame:
     return contacts.tax_form_events(review(spark, root))
 
 
-def returned_mail_windows(spark, root) -> DataFrame:
-    return contacts.returned_mail_windows(review(spark, root))
+def returned_mail_windows(spark, root, delay=30) -> DataFrame:
+    """Returned-mail windows, each opening ``delay`` days before the mail was returned."""
+    return contacts.returned_mail_windows(Review(Sources(spark, root), window_delay_days=delay))
 
 
 def suppress_in_windows(spark, root) -> DataFrame:
@@ -380,6 +381,12 @@ def longest_contact_gap(spark, root, as_of=DEFAULT_AS_OF, location=None) -> Data
     return history.longest_contact_gap(r, _published(r, "contact_trail", history.contact_trail(r), location))
 
 
+def deceased_owner_accounts(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Detail accounts whose owners have all died, with later contacts and the beneficiaries."""
+    from reclaim.plans.history import deceased_owner_accounts as accounts_of
+    return accounts_of(review(spark, root, as_of))
+
+
 def review_table_profile(spark, root, location=None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Data dictionary and completeness of the stored review tables: each column's type, comment and filled rows."""
     from reclaim.plans.refresh import review_table_profile as profile

@@ -34,14 +34,14 @@ def _agreement_order():
 
 def account_edges(r: Review) -> DataFrame:
     """Distinct (sag_id, acct_id) pairs: agreement serves account."""
-    return r.memo("account_edges", lambda: r["agreement_edge"].where(
-        (strip("edge_src") == "ACCT") & (strip("rlshp_typ_cd") == "ACCT")).select(
+    return r.memo("account_edges", lambda: r.sources.having("agreement_edge", "edge_src", "ACCT").where(
+        strip("rlshp_typ_cd") == "ACCT").select(
         F.col("from_sag_id").alias("sag_id"), F.col("to_id").alias("acct_id")).distinct())
 
 
 def _sag_edges(r: Review, rel_type: str) -> DataFrame:
     """Member-to-owner agreement edges of one type; repeated rows kept."""
-    return r["agreement_edge"].where((strip("edge_src") == "SAG") & (strip("rlshp_typ_cd") == rel_type)).select(
+    return r.sources.having("agreement_edge", "edge_src", "SAG").where(strip("rlshp_typ_cd") == rel_type).select(
         F.col("from_sag_id").alias("member_sag_id"), F.col("to_id").alias("owner_sag_id"))
 
 
@@ -81,7 +81,7 @@ def account_status(r: Review) -> DataFrame:
 
 
 def _vbo_markers(r: Review) -> DataFrame:
-    return r["agreement_edge"].where((strip("edge_src") == "DIS") & (strip("rlshp_typ_cd") == "10")).select(
+    return r.sources.having("agreement_edge", "edge_src", "DIS").where(strip("rlshp_typ_cd") == "10").select(
         F.col("from_sag_id").alias("marker_sag_id")).distinct()
 
 
@@ -248,7 +248,7 @@ STREET_COLUMNS = _STREET
 def current_postal_addresses(r: Review) -> DataFrame:
     """The latest POSTAL version of each address id; ties to the smallest field values, nulls first."""
     def build():
-        addr = r["address"].where(strip("addr_kind") == "POSTAL").select(
+        addr = r.sources.having("address", "addr_kind", "POSTAL").select(
             "addr_id", "lst_updtd_ts", *[strip(c).alias(c) for c in _STREET])
         return first_per_key(addr, ["addr_id"], [F.col("lst_updtd_ts").desc_nulls_last()]
                              + [F.col(c).asc_nulls_first() for c in _STREET])

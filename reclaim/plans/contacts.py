@@ -90,7 +90,7 @@ def client_contact_event(r: Review) -> DataFrame:
 # ---------------------------------------------------------------- account level
 
 def _activity(r: Review, kind: str) -> DataFrame:
-    return r["account_activity"].where(strip("activity_kind") == kind).withColumn("code", strip("code"))
+    return r.sources.having("account_activity", "activity_kind", kind).withColumn("code", strip("code"))
 
 
 def tax_form_events(r: Review) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Histories of the detail accounts: balances on past dates, and how long owners were silent."""
+"""Histories of the detail accounts: balances on past dates, how long owners were silent, and contacts after their death."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from reclaim.operators.ranking import first_per_key
 from reclaim.plans import contacts
 from reclaim.plans.accounts import DETAIL_TYPES, base_accounts
 from reclaim.plans.context import Review
-from reclaim.plans.holdings import market_value, signed_market_value, usd_nav_prices
+from reclaim.plans.detail import account_beneficiary, jurisdiction_with_rule
+from reclaim.plans.holdings import market_value, signed_market_value, usd_nav_prices, with_balance
 from reclaim.plans.owners import owners_as_of
 
 
@@ -92,3 +93,31 @@ def longest_contact_gap(r: Review, trail: DataFrame) -> DataFrame:
     return _accounts(r, *DETAIL_TYPES).join(gaps, "acct_id", "left").select(
         "acct_id", F.coalesce("times", F.lit(0)).alias("contact_times"), F.col("first").alias("first_contact_ts"), F.col("last").alias("last_contact_ts"),
         F.col("gap.start").alias("gap_start"), F.col("gap.end").alias("gap_end"), F.floor(F.col("gap.length") / F.lit(86_400_000_000)).alias("gap_days"))
+
+
+# ---------------------------------------------------------------- deceased owners
+
+def deceased_owner_accounts(r: Review) -> DataFrame:
+    """Detail accounts whose owners have all died: the last death, contacts around it, and the beneficiaries to turn to.
+
+    A party counts as deceased only by its flag; one without any date of death leaves the last
+    death, and what depends on it, unknown.
+    """
+    roles = r.rules.owner_roles()
+    own = owners_as_of(r).where(F.col("account_type").isin(*DETAIL_TYPES)).join(roles, F.col("po_role_cd") == F.col("role"), "left_semi")
+    death = F.least("decsd_dt", "vndr_vrf_death_dt", "death_cert_file_dt")
+    party = r["party"].select("po_id", F.coalesce(strip("decsd_fl") == "Y", F.lit(False)).alias("dead"), death.alias("death_dt"))
+    owners = own.select("acct_id", "po_id").distinct().join(party, "po_id", "left").groupBy("acct_id").agg(
+        F.count(F.lit(1)).alias("owners"), F.count_if("dead").alias("dead"), F.count("death_dt").alias("dated"), F.max("death_dt").alias("death_dt"))
+    dead = owners.where(F.col("dead") == F.col("owners")).select("acct_id", "owners", F.when(F.col("dated") == F.col("owners"), F.col("death_dt")).alias("last_death_dt"))
+    # Few accounts are left here; all that follows is worked out for them alone.
+    dead = r.stage("deceased_owners", lambda: dead)
+    times = contact_trail(r).select("acct_id", "contact_ts").distinct().join(dead.select("acct_id", "last_death_dt"), "acct_id")
+    after = F.col("contact_ts") > F.col("last_death_dt")
+    times = times.groupBy("acct_id").agg(F.max(F.when(~after, F.col("contact_ts"))).alias("last_living_contact_ts"), F.count_if(after).alias("after"))
+    named = account_beneficiary(r).join(dead, "acct_id", "left_semi").groupBy("acct_id").agg(F.array_sort(F.collect_set("bnfcry_id")).alias("beneficiary_ids"))
+    states = with_balance(r, jurisdiction_with_rule(r).select("acct_id", "account_type", "derived_ste_cd").join(dead, "acct_id", "left_semi"))
+    return dead.join(times, "acct_id", "left").join(states, "acct_id", "left").join(named, "acct_id", "left").select(
+        "acct_id", "owners", "last_death_dt", "last_living_contact_ts",
+        F.when(F.col("last_death_dt").isNotNull(), F.coalesce("after", F.lit(0))).alias("contacts_after_death"), "derived_ste_cd", "total_acct_balance",
+        F.coalesce("beneficiary_ids", F.array().cast("array<bigint>")).alias("beneficiary_ids"))

@@ -105,7 +105,7 @@ def web_registration(r: Review) -> DataFrame:
 
 
 def email_bounce_flag(r: Review) -> DataFrame:
-    addr = r["address"].where(strip("addr_kind") == "EMAIL")
+    addr = r.sources.having("address", "addr_kind", "EMAIL")
     return addr.select("addr_id", "sems_status_cd", "invld_email_cnt",
                        email_bounce("sems_status_cd", "invld_email_cnt").alias("email_bounce_indicator"))
 
@@ -118,7 +118,7 @@ def party_email(r: Review) -> DataFrame:
         pref = first_per_key(prefs, ["po_id"], [F.col("lst_updtd_ts").desc_nulls_last(),
                                                 F.col("addr_id").desc_nulls_last()])
         pref = pref.select("po_id", F.col("addr_id").alias("pref_addr_id"))
-        addr = r["address"].where((strip("addr_kind") == "EMAIL") & (F.col("efftv_end_ts") > r.as_of)).select(
+        addr = r.sources.having("address", "addr_kind", "EMAIL").where(F.col("efftv_end_ts") > r.as_of).select(
             "addr_id", "lst_updtd_ts", strip("frmttd_addr").alias("email_address"),
             strip("sems_status_cd").alias("sems_status_cd"), "invld_email_cnt")
         addr = addr.join(pref.select(F.col("pref_addr_id").alias("addr_id")).distinct(), "addr_id", "left_semi")

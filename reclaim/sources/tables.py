@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -39,6 +41,7 @@ class Sources:
         self.root = root
         self.trimmed = trimmed
         self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._own = set(self._frames)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -46,8 +49,35 @@ class Sources:
             self._frames[name] = trim_strings(df) if self.trimmed else df
         return self._frames[name]
 
+    def having(self, name: str, column: str, value: str) -> DataFrame:
+        """The rows of ``name`` whose ``column`` reads ``value`` once space-trimmed.
+
+        Such text begins with the value or with a space.  Parquet can test that on the stored
+        column and skip whole blocks of other rows, which it cannot do for trimmed text.
+        """
+        if name in self._own:
+            df = self[name]
+        else:
+            raw = read_source(self.spark, self.root, name)
+            df = raw.where(F.col(column).startswith(value) | F.col(column).startswith(" "))
+            df = trim_strings(df) if self.trimmed else df
+        return df.where(F.trim(F.col(column)) == value)
+
+    def fingerprint(self) -> str:
+        """A checksum of the names, sizes and times of all source files; tables given as frames count by name only."""
+        found = []
+        for name in SOURCE_TABLES:
+            if name in self._own:
+                found.append(name)
+                continue
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/{name}.parquet")
+            files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+            while files.hasNext():
+                one = files.next()
+                found.append(f"{name}/{one.getPath().getName()}:{one.getLen()}:{one.getModificationTime()}")
+        return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
     def with_table(self, name: str, df: DataFrame) -> "Sources":
         """A copy in which ``name`` is replaced by ``df`` (used for incremental runs)."""
-        frames = dict(self._frames)
-        frames[name] = df
+        frames = {k: self._frames[k] for k in self._own} | {name: df}
         return Sources(self.spark, self.root, self.trimmed, frames)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from reclaim import jobs
 from reclaim.operators.changes import row_changes
 from reclaim.operators.intervals import join_points
-from reclaim.plans import holdings
+from reclaim.plans import detail, holdings
 from reclaim.plans.accounts import base_accounts
 from reclaim.plans.context import Review
-from reclaim.plans.history import account_balance_history, longest_gaps
+from reclaim.plans.history import account_balance_history, contact_trail, deceased_owner_accounts, longest_gaps
+from reclaim.plans.owners import owners_as_of
 from tests.conftest import data_dir
 
 START = dt.datetime(2020, 1, 1)
@@ -89,3 +90,26 @@ def test_fund_balances_equal_the_holdings_of_past_dates(history, spark):
             one[0], one[1], one[2] = one[0] + 1, one[1] + (h["market_value"] is None), one[2] + (h["market_value"] or 0)
         assert totals and {a: tuple(t) for a, t in totals.items()} == {
             a: (h["positions"], h["unvalued_positions"], h["total_balance"]) for (a, d), h in found.items() if d == at and kinds[a] == "TA"}
+
+
+def test_deceased_owners_equal_a_direct_search(history):
+    r, _ = history
+    roles = {x["role"] for x in r.rules.owner_roles().collect()}
+    party = {p["po_id"]: p for p in r["party"].collect()}
+    times, named, owners = defaultdict(set), defaultdict(set), defaultdict(set)
+    for c in contact_trail(r).collect():
+        times[c["acct_id"]].add(c["contact_ts"])
+    for b in detail.account_beneficiary(r).where("bnfcry_id IS NOT NULL").collect():
+        named[b["acct_id"]].add(b["bnfcry_id"])
+    for o in owners_as_of(r).where("account_type <> 'VBO'").collect():
+        if o["po_role_cd"] in roles:
+            owners[o["acct_id"]].add(o["po_id"])
+    expected = {}
+    for account, held in owners.items():
+        if all(p in party and (party[p]["decsd_fl"] or "").strip(" ") == "Y" for p in held):
+            dates = [min((d for d in (party[p][c] for c in ("decsd_dt", "vndr_vrf_death_dt", "death_cert_file_dt")) if d), default=None) for p in held]
+            last = max(dates) if None not in dates else None
+            living = max((t for t in times[account] if last and t <= last), default=None)
+            expected[account] = (len(held), last, living, sum(t > last for t in times[account]) if last else None, sorted(named[account]))
+    found = {d["acct_id"]: (*tuple(d)[1:5], d["beneficiary_ids"]) for d in deceased_owner_accounts(r).collect()}
+    assert expected and found == expected

@@ -58,3 +58,9 @@ def test_latest_per_key_limits_before_shuffle(spark):
     r.cut_lineage = False
     plan = _plan(contacts.build_client_contact_event(r))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize(("name", "pushed"), [("account_agreements", "StringStartsWith(edge_src,ACCT)"), ("attribute_transactions", "StringStartsWith(activity_kind,TXN)"),
+                                              ("email_bounce_flag", "StringStartsWith(addr_kind,EMAIL)")])
+def test_filters_on_padded_text_reach_the_scan(spark, name, pushed):
+    assert pushed in _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))

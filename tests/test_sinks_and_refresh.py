@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reclaim import jobs
 from reclaim.plans.refresh import REVIEW_TABLES, EmptySnapshotError, refresh
 from reclaim.sources.sinks import TableStore, conform_to_schema, field, write_snapshot
-from reclaim.sources.tables import SOURCE_TABLES
+from reclaim.sources.tables import SOURCE_TABLES, Sources
 from tests.conftest import data_dir
 from tests.reference import multiset, spark_rows
 
@@ -78,6 +78,16 @@ def test_refresh_resume_matches_uninterrupted(spark, scratch):
     assert all(r.resumed for r in again)
 
 
+def test_new_files_in_the_source_folder_are_noticed(spark, scratch):
+    rows = spark.createDataFrame([(1,)], "k int")
+    for name in SOURCE_TABLES:
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    before = Sources(spark, scratch).fingerprint()
+    assert Sources(spark, scratch).fingerprint() == before
+    rows.write.mode("append").parquet(f"{scratch}/party.parquet")
+    assert Sources(spark, scratch).fingerprint() != before
+
+
 def test_refresh_tables_carry_one_load_time(spark, scratch):
     root = data_dir("odd")
     refresh(spark, root, scratch)
