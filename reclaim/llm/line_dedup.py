@@ -17,8 +17,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import LongType, StringType, StructType
@@ -98,14 +99,30 @@ def passages(hashes: np.ndarray, before: list[bytes], after: list[bytes], reach:
     return total.view(np.int64), has
 
 
+def text_id(docs: DataFrame, text: str, key: str) -> Column:
+    """A number for each pair of key and text."""
+    return F.xxhash64(docs[key], docs[text])
+
+
+def further(hashes: np.ndarray, around: list[bytes], same: np.ndarray, reach: int) -> list[int | None]:
+    """A hash of each run and the words on one side of it, up to the first that differs from the first place.
+
+    None where a passage cannot go further on this side.  Places that agree on more words than
+    the first place has in common with them also agree on this hash.
+    """
+    return [xxhash.xxh3_64_intdigest(words[:2 * n + 2], h) - (1 << 63) if n < reach and len(words) > 2 * n else None
+            for h, words, n in zip(hashes.view(np.uint64).tolist(), around, same.tolist())]
+
+
 def repeated_runs(docs: DataFrame, stages: Stages, text: str = "text", key: str = "doc_id", min_words: int = 50) -> DataFrame:
-    """(key, start, end): runs of words, end exclusive, that are found earlier, by key and then by place.
+    """(key, copy, start, end): runs of words, end exclusive, that are found earlier, by key and then by place.
 
     Every passage of ``min_words`` words that an earlier place has is in one of the runs.  An
     earlier place that overlaps the passage does not count, so a text that repeats one line over
-    and over keeps about one passage of it.
+    and over keeps about one passage of it.  ``copy`` is ``text_id``, which tells rows with the
+    same key and different texts apart.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null")
+    rows = docs.select(F.col(key).alias("key"), text_id(docs, text, key).alias("copy"), F.col(text).alias("text")).where("key is not null")
     kind = rows.schema["key"].dataType
     reach = min_words // 2
     run = min_words - reach
@@ -116,18 +133,18 @@ def repeated_runs(docs: DataFrame, stages: Stages, text: str = "text", key: str
             if found:
                 places, hashes = (np.concatenate(some) for some in zip(*found))
                 row = np.repeat(np.arange(len(found)), [len(some) for some, _ in found])
-                yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(row)), pa.array(places), pa.array(hashes)], ["key", "place", "hash"])
+                yield pa.RecordBatch.from_arrays([batch["copy"].take(pa.array(row)), pa.array(places), pa.array(hashes)], ["copy", "place", "hash"])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[tuple]:
             for batch in batches:
-                for k, t, marks in zip(batch["key"].to_pylist(), batch["text"], batch["marks"]):
+                for k, c, t, marks in zip(batch["key"].to_pylist(), batch["copy"].to_pylist(), batch["text"], batch["marks"]):
                     places, hashes = (marks.values.field(c).to_pylist() for c in ("place", "hash"))
                     for p, h, around in zip(places, hashes, surroundings(word_hashes(t.as_py()), places, min_words)):
-                        yield k, p, h, *around
-        kinds = (to_arrow_type(kind), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+                        yield k, c, p, h, *around
+        kinds = (to_arrow_type(kind), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
         for some in in_batches(found(), lambda _: 1, _BATCH_ROWS):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), kinds)], ["key", "place", "hash", "before", "after"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), kinds)], ["key", "copy", "place", "hash", "before", "after"])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,44 +152,79 @@ def repeated_runs(docs: DataFrame, stages: Stages, text: str = "text", key: str
             before, after = batch["before"].to_pylist(), batch["after"].to_pylist()
             left, right = (np.fromiter(map(_shared, own, batch[first].to_pylist()), np.int64, len(place))
                            for own, first in ((before, "first_before"), (after, "first_after")))
-            long = np.flatnonzero((left + right >= reach) & ((apart < 0) | (apart >= min_words)))
-            yield found(batch["key"], long, (place - left)[long], (place + run + right)[long], None)
+            long = (left + right >= reach) & ((apart < 0) | (apart >= min_words))
             # What the first place lacks can only be in a third one, which then lacks it in common with the first too.
-            more = np.flatnonzero((n > 2) & ((left < reach) | (right < reach)))
-            if len(more):
-                passage, has = passages(hashes[more], [before[i] for i in more], [after[i] for i in more], reach)
-                size = np.arange(reach + 1)
-                row, a = np.nonzero(has & ((size > left[more, None]) | (reach - size > right[more, None])))
-                start = place[more[row]] - a
-                yield found(batch["key"], more[row], start, start + min_words, passage[row, a])
-
-    def found(keys: pa.Array, row: np.ndarray, start: np.ndarray, end: np.ndarray, passage: np.ndarray | None) -> pa.RecordBatch:
-        hashes = pa.nulls(len(row), pa.int64()) if passage is None else pa.array(passage)
-        return pa.RecordBatch.from_arrays([keys.take(pa.array(row)), pa.array(start), pa.array(end), hashes], ["key", "start", "end", "passage"])
+            sides = [pa.array(further(hashes, around, np.where(n > 2, same, reach), reach), pa.int64()) for around, same in ((before, left), (after, right))]
+            more = pa.compute.or_(sides[0].is_valid(), sides[1].is_valid())
+            none = pa.scalar(None, pa.binary())
+            out = pa.RecordBatch.from_arrays([
+                batch["key"], batch["copy"], batch["place"], batch["hash"], pa.array(left), pa.array(right), pa.array(long), *sides,
+                *[pa.compute.if_else(more, batch[c], none) for c in ("before", "after")]],
+                ["key", "copy", "place", "hash", "left", "right", "long", "further_left", "further_right", "before", "after"])
+            yield out.filter(pa.compute.or_(more, pa.array(long)))
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = np.arange(reach + 1)
+        for batch in batches:
+            place, hashes, left, right, sides = (batch[c].to_numpy(zero_copy_only=False) for c in ("place", "hash", "left", "right", "sides"))
+            passage, has = passages(hashes, batch["before"].to_pylist(), batch["after"].to_pylist(), reach)
+            beyond_left, beyond_right = size > left[:, None], reach - size > right[:, None]
+            has &= (beyond_left | beyond_right) & (~beyond_left | (sides & 1 > 0)[:, None]) & (~beyond_right | (sides & 2 > 0)[:, None])
+            row, a = np.nonzero(has)
+            which = pa.array(row)
+            yield pa.RecordBatch.from_arrays([batch["key"].take(which), batch["copy"].take(which), pa.array(place[row] - a), pa.array(passage[row, a])],
+                                             ["key", "copy", "start", "passage"])
 
     name = kind.simpleString()
-    marks = stages.keep(rows.mapInArrow(select, f"key {name}, place bigint, hash bigint"), "fingerprints")
+    marks = stages.keep(rows.select("copy", "text").mapInArrow(select, "copy bigint, place bigint, hash bigint"), "fingerprints")
     often = stages.keep(marks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "shared")
     # Only texts that share something are read again, for the words around what they share.
-    sharing = stages.keep(marks.join(often, "hash", "left_semi").groupBy("key").agg(F.collect_list(F.struct("place", "hash")).alias("marks")), "sharing")
-    repeated = stages.keep(rows.join(sharing.hint("merge"), "key").mapInArrow(
-        describe, f"key {name}, place bigint, hash bigint, before binary, after binary"), "repeated")
+    sharing = stages.keep(marks.join(often, "hash", "left_semi").groupBy("copy").agg(F.collect_set(F.struct("place", "hash")).alias("marks")), "sharing")
+    repeated = stages.keep(rows.join(sharing.hint("merge"), "copy").mapInArrow(
+        describe, f"key {name}, copy bigint, place bigint, hash bigint, before binary, after binary").withColumn(
+            "context", F.xxhash64("hash", "before", "after")), "repeated")
     for done in (marks, often, sharing):
         stages.drop(done)
-    firsts = stages.keep(repeated.groupBy("hash").agg(F.min(F.struct("key", "place", "before", "after")).alias("first"), F.count(F.lit(1)).alias("n")), "firsts")
-    later = repeated.join(firsts, "hash").where((F.col("key") != F.col("first.key")) | (F.col("place") != F.col("first.place")))
+    # Places with the same words all around have nothing to find beyond the first of them, so only that one is compared further.
+    contexts = stages.keep(repeated.groupBy("context").agg(
+        F.min(F.struct("key", "copy", "place")).alias("first"), *[F.first(c).alias(c) for c in ("hash", "before", "after")]), "contexts")
+    same_text = F.col("copy") == F.col("first.copy")
+    # An overlapping place is no earlier copy; such places are compared further too.
+    overlaps = same_text & (F.col("place") - F.col("first.place") < min_words)
+    copies = stages.keep(repeated.select("key", "copy", "place", "context").join(contexts, "context").where(
+        ~same_text | (F.col("place") != F.col("first.place"))).select(
+            "key", "copy", "place", (F.octet_length("before") / 2).cast("bigint").alias("left"), (F.octet_length("after") / 2).cast("bigint").alias("right"),
+            *[F.when(overlaps, F.col(c)).alias(c) for c in ("hash", "before", "after")]), "copies")
+    stages.drop(repeated)
+    different = contexts.select("first.*", "hash", "before", "after").unionByName(
+        copies.where("hash is not null").select("key", "copy", "place", "hash", "before", "after"))
+    firsts = stages.keep(different.groupBy("hash").agg(
+        F.min(F.struct("key", "copy", "place", "before", "after")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "firsts")
+    later = different.join(firsts, "hash").where((F.col("copy") != F.col("first.copy")) | (F.col("place") != F.col("first.place")))
     # Words between the two places, or -1 where they are in different documents.
-    apart = F.when(F.col("key") == F.col("first.key"), F.col("place") - F.col("first.place")).otherwise(-1)
+    apart = F.when(F.col("copy") == F.col("first.copy"), F.col("place") - F.col("first.place")).otherwise(-1)
     matches = stages.keep(later.select(
-        "key", "place", "hash", "n", "before", "after", F.col("first.before").alias("first_before"), F.col("first.after").alias("first_after"),
-        apart.cast("bigint").alias("apart")).mapInArrow(extend, f"key {name}, start bigint, end bigint, passage bigint"), "matches")
-    for done in (repeated, firsts):
+        "key", "copy", "place", "hash", "n", "before", "after", F.col("first.before").alias("first_before"), F.col("first.after").alias("first_after"),
+        apart.cast("bigint").alias("apart")).mapInArrow(
+            extend, f"key {name}, copy bigint, place bigint, hash bigint, left bigint, right bigint, long boolean, "
+                    "further_left bigint, further_right bigint, before binary, after binary"), "matches")
+    for done in (contexts, firsts):
         stages.drop(done)
-    others = matches.where("passage is not null")
-    origin = others.groupBy("passage").agg(F.min(F.struct("key", "start")).alias("first"), F.max(F.struct("key", "start")).alias("last"))
+    # Most places go on in words of their own: only those that go on like another one are looked at passage by passage.
+    sides = matches.select("copy", "place", F.inline(F.array(*[
+        F.struct(F.lit(bit).alias("side"), F.col(c).alias("words")) for bit, c in ((1, "further_left"), (2, "further_right"))]))).where("words is not null")
+    alike = stages.keep(sides.groupBy("side", "words").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("side", "words"), "alike")
+    going_on = stages.keep(sides.join(alike, ["side", "words"]).groupBy("copy", "place").agg(F.bit_or("side").alias("sides")), "going-on")
+    others = stages.keep(matches.join(going_on, ["copy", "place"]).select(
+        "key", "copy", "place", "hash", "left", "right", "sides", "before", "after").mapInArrow(
+            spell_out, f"key {name}, copy bigint, start bigint, passage bigint"), "passages")
+    origin = others.groupBy("passage").agg(F.min(F.struct("key", "copy", "start")).alias("first"), F.max(F.struct("key", "copy", "start")).alias("last"))
     again = others.join(origin.where("first != last").select("passage", "first"), "passage").where(
-        (F.col("key") != F.col("first.key")) | (F.col("start") - F.col("first.start") >= min_words))
-    return matches.where("passage is null").select("key", "start", "end").unionByName(again.select("key", "start", "end"))
+        (F.col("copy") != F.col("first.copy")) | (F.col("start") - F.col("first.start") >= min_words))
+    whole = copies.where("hash is null").select("key", "copy", "place", "left", "right").unionByName(
+        matches.where("long").select("key", "copy", "place", "left", "right"))
+    return whole.select("key", "copy", (F.col("place") - F.col("left")).alias("start"), (F.col("place") + run + F.col("right")).alias("end")).unionByName(
+        again.select("key", "copy", "start", (F.col("start") + min_words).alias("end")))
 
 
 def without_words(text: str, runs: list[tuple[int, int]]) -> tuple[str, int, int]:
@@ -203,15 +255,16 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", min
     """The documents with later copies of repeated passages taken out of ``text``.
 
     Adds the struct ``repeats`` with the ``passages`` and ``words`` removed, both 0 for an
-    untouched text.  Rows that share a key count as one place, and rows with a null key
-    are left as they are.  A null text stays null.
+    untouched text.  Rows that share key and text count as one place; of rows that share only
+    the key each has its own cuts.  Rows with a null key are left as they are.  A null text stays null.
     """
     stages = Stages(docs.sparkSession, "line-dedup")
-    cuts = repeated_runs(docs, stages, text, key, min_words).groupBy("key").agg(
+    cuts = repeated_runs(docs, stages, text, key, min_words).groupBy("key", "copy").agg(
         F.collect_set(F.struct("start", "end")).alias("cuts"))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(key).alias("key"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(key).alias("key"),
+                       text_id(docs, text, key).alias("copy"))
     # The cuts grow with the corpus, so they are merged and never broadcast.
-    rows = rows.join(stages.keep(cuts, "cuts").hint("merge"), "key", "left").select(
+    rows = rows.join(stages.keep(cuts, "cuts").hint("merge"), ["key", "copy"], "left").select(
         "row", F.when(F.col("cuts").isNotNull(), F.col(f"row.`{text}`")).alias("text"), "cuts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

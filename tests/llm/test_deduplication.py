@@ -124,6 +124,13 @@ def test_a_shorter_quotation_does_not_hide_a_repeated_passage(spark):
     assert {r["doc_id"]: r["repeats"]["words"] for r in out.collect()} == {i: len(cut[i]) for i, _ in docs}
 
 
+def test_rows_that_share_a_key_have_their_own_cuts(spark):
+    shared, own = (" ".join(f"{c}{i}" for i in range(100)) for c in "ab")
+    docs = spark.createDataFrame([(1, shared), (2, shared), (2, own), (None, shared)], "doc_id int, text string")
+    found = line_dedup.remove_repeats(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in found) == [(0, shared), (1, shared), (2, ""), (2, own)]
+
+
 def test_a_passage_repeated_in_a_row_stays_once(spark):
     for n in (20, 23, 29, 45):
         for times in (2, 3, 7):
