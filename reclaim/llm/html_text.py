@@ -24,7 +24,7 @@ from reclaim.sources.stages import Stages
 
 #: Different pages of a host that must repeat a text before it can belong to a template.
 PAGES = 3
-#: Elements nested deeper than this are taken as siblings.
+#: Elements nested deeper than this lie side by side in the tree, as parts of what holds them.
 DEPTH = 100
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -39,16 +39,29 @@ _OTHER = frozenset("head script style noscript template nav footer aside form bu
 _OTHER_NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
                          "contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice popup promo "
                          "related respond share sharing sidebar social sponsored subscribe widget".split())
+#: Parts of hyphenated names that say as much, as in ``cookie-banner``; page builders call all of their elements widgets.
+_OTHER_PARTS = _OTHER_NAMES - {"widget", "related", "social"}
+#: Parts that turn a name around, as in ``no-sidebar`` and ``ad-free``.
+_TURNS = frozenset("free has hide no non not with without".split())
 _ARTICLE = frozenset(("article", "main"))
 
 
+def _names_other(name: str) -> bool:
+    parts = set(re.split(r"[-_]+", name))
+    return name in _OTHER_NAMES or not parts.isdisjoint(_OTHER_PARTS) and parts.isdisjoint(_TURNS)
+
+
 class Node:
-    """An element with its children; a text is a node without a tag."""
+    """An element with its children; a text is a node without a tag.
+
+    ``label`` is what pages of one template share: the tag and its classes, without those that
+    hold a number, which often is the page's own.  ``other`` says that a name tells something else than the article.
+    """
 
-    __slots__ = ("tag", "label", "text", "children")
+    __slots__ = ("tag", "label", "other", "text", "children")
 
-    def __init__(self, tag: str, label: str = "", text: str = ""):
-        self.tag, self.label, self.text, self.children = tag, label, text, []
+    def __init__(self, tag: str, label: str = "", other: bool = False, text: str = ""):
+        self.tag, self.label, self.other, self.text, self.children = tag, label, other, text, []
 
 
 class _Tree(HTMLParser):
@@ -63,20 +76,29 @@ class _Tree(HTMLParser):
             while self.open[-1].tag not in _ARTICLE | {"html", "div", "section", "table", "ul", "ol", "dl"} and len(self.open) > 1:
                 if self.open.pop().tag in closed:
                     break
-        name = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
-        node = Node(tag, f"{tag} {name}".strip().lower())
-        self.open[-1].children.append(node)
-        if tag not in _VOID and len(self.open) < DEPTH:
+        named = {key: (value or "").lower() for key, value in attrs if key in ("class", "id", "role")}
+        classes = [c for c in named.get("class", "").split() if not any(map(str.isdigit, c))]
+        node = Node(tag, " ".join([tag, *classes]), any(map(_names_other, " ".join(named.values()).split())))
+        if len(self.open) > DEPTH:
+            around = self.open[-1]
+            node.tag, node.other = around.tag if around.tag in _OTHER else tag, node.other or around.other
+        self.open[:DEPTH][-1].children.append(node)
+        if tag not in _VOID:
             self.open.append(node)
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag == tag:
+            if self.open[at].label.split(" ", 1)[0] == tag:
                 del self.open[at:]
                 return
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(Node("", text=data))
+        node = self.open[-1]
+        if len(self.open) > DEPTH and self.open[DEPTH - 1].children[-1] is not node:
+            # Text behind a deeper element comes after it.
+            node = self.open[-1] = Node(node.tag, node.label, node.other)
+            self.open[DEPTH - 1].children.append(node)
+        node.children.append(Node("", text=data))
 
 
 def parse(html: str | None) -> Node:
@@ -94,12 +116,11 @@ def _holds_article(node: Node) -> bool:
 def _other(node: Node, inside: bool) -> bool:
     """Whether an element is something else than the article; a header inside the article is part of it.
 
-    A name counts as a whole, so ``no-sidebar`` is no sidebar, and never for the page or what holds its article.
+    A name never counts for the page or what holds its article.
     """
     if node.tag in _OTHER or node.tag == "header" and not inside:
         return True
-    named = " " in node.label and not _OTHER_NAMES.isdisjoint(node.label.split()[1:])
-    return named and node.tag not in ("html", "body") and not _holds_article(node)
+    return node.other and node.tag not in ("html", "body") and not _holds_article(node)
 
 
 def blocks(root: Node) -> list[tuple[str, str, bool]]:
