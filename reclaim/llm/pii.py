@@ -4,8 +4,9 @@ Strict patterns give the certain spans, which always stay.  Beside them, generat
 high recall propose overlapping candidates (addresses written with "at" and "dot",
 numbers without a country code or with odd separators).  Boosted trees score a
 candidate from its format and its surroundings, without the marks that the strict
-patterns test, having learned on a bounded sample which candidates are certain ones.
-Thresholds calibrated on held-out candidates then select the further spans.
+patterns test, having learned from all candidates which of them are certain ones.
+Each third of the candidates is held out in turn, and thresholds calibrated on the scores
+that trees give to candidates they have not seen then select the further spans.
 """
 
 from __future__ import annotations
@@ -16,15 +17,15 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reclaim.llm.tokens import in_batches
 from reclaim.sources.stages import Stages
 
 KINDS = ("email", "ip", "card", "phone")
-#: Candidates that the trees learn from and are calibrated on, at most.
-TRAINING_ROWS = 20_000
+#: Scores are compared in steps of one part in this many.
+SCORE_STEPS = 10_000
 #: Share of held-out candidates at or above a threshold that must be certain ones.
 PRECISION = 0.95
 
@@ -140,31 +141,28 @@ def _spans(docs: DataFrame, text: str, key: str) -> DataFrame:
     return rows.mapInArrow(run, f"key {kind}, certain array<struct<{fields}>>, loose array<struct<{fields}, certain: boolean, features: array<double>>>")
 
 
+def _limits(scored: DataFrame) -> DataFrame:
+    """Per kind the lowest ``score`` at or above which enough candidates are certain ones."""
+    steps = scored.groupBy("kind", "score").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("right"))
+    down = Window.partitionBy("kind").orderBy(F.col("score").desc())
+    steps = steps.select("kind", "score", F.sum("n").over(down).alias("n"), F.sum("right").over(down).alias("right"))
+    return steps.where(F.col("right") >= PRECISION * F.col("n")).groupBy("kind").agg(F.min("score").alias("least"))
+
+
 def _select(proposed: DataFrame) -> DataFrame | None:
     """The uncertain candidates that boosted trees select; None where there is nothing to learn."""
-    order = F.xxhash64("row", "kind", "start")
-    sample = proposed.withColumn("order", order).orderBy("order").limit(TRAINING_ROWS).select(
-        "kind", "order", F.col("certain").cast("double").alias("label"), array_to_vector("features").alias("features"))
-    sample = sample.persist()
-    learn, held = sample.where("pmod(order, 3) > 0"), sample.where("pmod(order, 3) = 0")
-    if learn.select("label").distinct().count() < 2:
-        return None
-    model = GBTClassifier(maxIter=12, maxDepth=3, seed=1).fit(learn)
-    score = vector_to_array("probability")[1]
-    limits: dict[str, float] = {}
-    for kind in KINDS:
-        scored = model.transform(held.where(F.col("kind") == kind)).select(score.alias("score"), "label")
-        right = n = 0
-        for row in sorted(scored.collect(), key=lambda r: (-r["score"], r["label"])):
-            n, right = n + 1, right + row["label"]
-            if right >= PRECISION * n:
-                limits[kind] = row["score"]
-    sample.unpersist()
-    if not limits:
-        return None
-    enough = F.element_at(F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]), F.col("kind"))
-    rest = proposed.where("not certain").withColumn("features", array_to_vector("features"))
-    return model.transform(rest).where(score >= enough).select("row", "kind", "start", "end")
+    rows = proposed.select("row", "kind", "start", "end", F.col("certain").cast("double").alias("label"), array_to_vector("features").alias("features"),
+                           F.pmod(F.xxhash64("row", "kind", "start"), F.lit(3)).alias("fold"))
+    trees = GBTClassifier(maxIter=12, maxDepth=3, seed=1)
+    score = F.floor(vector_to_array("probability")[1] * SCORE_STEPS).alias("score")
+    scored = None
+    for fold in range(3):
+        learn = rows.where(F.col("fold") != fold)
+        if learn.select("label").distinct().count() < 2:
+            return None
+        one = trees.fit(learn).transform(rows.where(F.col("fold") == fold)).select("row", "kind", "start", "end", "label", score)
+        scored = one if scored is None else scored.unionByName(one)
+    return scored.where("label = 0").join(F.broadcast(_limits(scored)), "kind").where("score >= least").select("row", "kind", "start", "end")
 
 
 def find(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -53,6 +53,15 @@ def test_no_candidate_inside_words_or_other_data():
     assert found == [("ip", "192.0.2.200", True), ("phone", "020 7946 0958", False), ("phone", "+44 20 7946 0958", True)]
 
 
+def test_every_candidate_counts(spark):
+    # A rare kind whose rows come last in the order of hashes, behind many rows of another kind.
+    phone = spark.range(21_000).selectExpr("id AS row", "'phone' AS kind", "0 AS start", "9 AS end", "id % 2 = 0 AS certain", "array(double(id % 2)) AS features")
+    ip = spark.range(1_000_000).where("xxhash64(id, 'ip', 0) > 9100000000000000000").orderBy("id").limit(62).selectExpr(
+        "id AS row", "'ip' AS kind", "0 AS start", "9 AS end", "row_number() OVER (ORDER BY id) > 2 AS certain", "array(2D) AS features")
+    found = pii._select(phone.unionByName(ip)).collect()
+    assert len(found) == 2 and {r["kind"] for r in found} == {"ip"}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p><p>no";</script></head><body>
 <nav><ul><li><a href="/x">Menu</a></ul></nav><div class="ad top">Buy {0}</div><header>Site</header>
 <{1}><header><h1>Head &amp; {0}</h1></header><p><b>First\n  line<br>second</b><p>More {0}.<form>Mail: <input></form>
