@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from reclaim import jobs
 from reclaim.plans.detail import account_detail
 from reclaim.plans.context import Review
 from reclaim.plans.owners import EDELIVERY_FLAGS, account_owner, pivot_owners
@@ -42,3 +45,10 @@ def test_owner_tables(spark):
     detail = account_detail(r)
     assert {d["acct_id"]: (d["serv_id"], d["po_id_1"], d["account_type"]) for d in detail.select("acct_id", "serv_id", "po_id_1", "account_type").collect()} == {
         1: (8, 100, "TA"), 2: (8, 200, "TA"), 3: (8, None, "TA")}
+
+
+def test_owner_slots_come_from_the_owner_table(spark):
+    r = jobs.review(spark, data_dir("sf0.001"))
+    r.provide("account_owner", account_owner(r).withColumn("frst_nm", F.lit("Ann")))
+    slots = pivot_owners(r).where("po_id_1 IS NOT NULL").select("frst_nm_1").distinct().collect()
+    assert [s["frst_nm_1"] for s in slots] == ["Ann"]
