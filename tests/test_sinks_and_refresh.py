@@ -119,3 +119,18 @@ def test_scan_trimmed_keeps_rows_and_types(spark):
     assert out.schema == raw.schema
     expect = raw.select(*[F.trim(c).alias(c) if t == "string" else F.col(c) for c, t in raw.dtypes])
     assert multiset(spark_rows(out)) == multiset(spark_rows(expect))
+
+
+def test_update_changes_only_the_given_columns(spark, scratch):
+    first, later = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    store = TableStore(spark, scratch)
+    rows = spark.createDataFrame([(i, "old", f"kept {i}", first) for i in range(6)], "id bigint, a string, b string, last_update_ts timestamp")
+    store.write("t", rows, key="id")
+    # One equal row, one new value, one null and one key that is not stored.
+    changes = spark.createDataFrame([(0, "old"), (1, "new"), (2, None), (9, "new")], "id bigint, a string")
+    assert sorted(r["id"] for r in store.update("t", changes, F.lit(later)).collect()) == [1, 2]
+    changed = {1: ("new", later), 2: (None, later)}
+    expected = [(i, changed.get(i, ("old", first))[0], f"kept {i}", changed.get(i, ("old", first))[1]) for i in range(6)]
+    assert sorted(map(tuple, store.read("t").collect())) == expected
+    assert store.latest_commit("t")["row_count"] == 6
+    assert store.update("t", changes, F.lit(later)).count() == 0
