@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from reclaim import jobs
 from reclaim.plans.detail import account_detail
 from reclaim.plans.context import Review
-from reclaim.plans.owners import EDELIVERY_FLAGS, account_owner, pivot_owners
+from reclaim.plans.owners import EDELIVERY_FLAGS, account_owner, party_preferences, pivot_owners, web_registration
 from reclaim.sources.tables import Sources
 from tests.conftest import data_dir
 
@@ -52,3 +52,9 @@ def test_owner_slots_come_from_the_owner_table(spark):
     r.provide("account_owner", account_owner(r).withColumn("frst_nm", F.lit("Ann")))
     slots = pivot_owners(r).where("po_id_1 IS NOT NULL").select("frst_nm_1").distinct().collect()
     assert [s["frst_nm_1"] for s in slots] == ["Ann"]
+
+
+def test_preferences_are_worked_out_once_per_party(spark):
+    r = jobs.review(spark, data_dir("sf0.001"))
+    parties = [p["po_id"] for p in party_preferences(r).select("po_id").collect()]
+    assert parties and sorted(parties) == sorted(w["po_id"] for w in web_registration(r).select("po_id").collect())
