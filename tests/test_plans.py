@@ -64,3 +64,12 @@ def test_latest_per_key_limits_before_shuffle(spark):
                                               ("email_bounce_flag", "StringStartsWith(addr_kind,EMAIL)")])
 def test_filters_on_padded_text_reach_the_scan(spark, name, pushed):
     assert pushed in _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+
+
+def test_reviewable_accounts_and_their_links_are_worked_out_once(spark):
+    """The account base reads both several times, so they are stored and not planned anew for each reader."""
+    from reclaim.plans.accounts import exclude_covered_accounts, link_candidates
+    r = jobs.review(spark, data_dir("sf0.001"))
+    for stage in (exclude_covered_accounts, link_candidates):
+        files = stage(r).inputFiles()
+        assert files and all(f"/{stage.__name__}/" in f for f in files)
