@@ -1,6 +1,8 @@
 import random
 import uuid
 
+import numpy as np
+import pyarrow as pa
 import xxhash
 
 from reclaim.llm import line_dedup, simhash
@@ -139,6 +141,22 @@ def test_a_passage_repeated_in_a_row_stays_once(spark):
             assert line_dedup.remove_repeats(docs, min_words=20).first()["text"].split() == ["before", *words, "after"]
 
 
+def test_texts_read_together_have_the_fingerprints_of_each_alone():
+    pick = random.Random(5)
+    texts = [None, "", " \n", *["".join(pick.choice(["a", "é", "b\0", "日"]) + pick.choice(["", " ", "\t", "\r\n"]) for _ in range(pick.randint(1, 900))) for _ in range(40)]]
+    texts.append(" ".join(str(i) for i in range(200_000)))
+
+    def prints(some):
+        word, first = line_dedup.word_hashes(pa.array(some, pa.string()))
+        row = np.repeat(np.arange(len(some)), np.diff(first))
+        at, hashes = line_dedup.fingerprints(word, first[row + 1] - np.arange(len(word)), 20)
+        return word.tolist(), list(zip(row[at].tolist(), (at - first[row[at]]).tolist(), hashes.tolist()))
+    word, together = prints(texts)
+    assert together == [(i, *found[1:]) for i, t in enumerate(texts) for found in prints([t])[1]]
+    plain = [w for t in texts for w in (t or "").encode().split()]
+    assert len(word) == len(plain) and len(set(word)) == len(set(plain)) == len(set(zip(word, plain)))
+
+
 def test_white_space_around_a_cut():
     def cut(text, *runs):
         return line_dedup.without_words(text, list(runs))

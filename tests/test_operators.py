@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from reclaim.operators.ranking import first_per_key, top_per_key
 from reclaim.operators.routing import route_rows, tag_route
 from reclaim.operators.unions import union_all_columns, union_shared_columns
 from reclaim.plans.owners import next_point_at_or_after
+from reclaim.sources.stages import Stages
 
 UTC = dt.timezone.utc
 
@@ -53,3 +55,18 @@ def test_aligned_unions(spark):
     b = spark.createDataFrame([("y", 2, 3.0)], "s string, k int, extra double")
     assert union_all_columns(a, b).columns == ["k", "s", "extra"]
     assert sorted(tuple(r) for r in union_shared_columns(a, b).collect()) == [(1, "x"), (2, "y")]
+
+
+def test_a_stored_stage_leaves_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        names = disk.getAllFiles().mkString("\n").splitlines()
+        return {n for n in names if "/shuffle_" in n}
+    before = shuffles()
+    stored = Stages(spark, "test").keep(spark.range(1000).repartition(3, "id").groupBy((F.col("id") % 7).alias("k")).count())
+    end = time.time() + 20
+    while shuffles() - before and time.time() < end:
+        time.sleep(0.2)
+    assert not shuffles() - before
+    assert sorted(map(tuple, stored.collect())) == [(k, 143 if k < 6 else 142) for k in range(7)]
