@@ -60,6 +60,13 @@ def test_latest_per_key_limits_before_shuffle(spark):
     assert plan.count("WindowGroupLimit") >= 2
 
 
+def test_contact_summary_is_dealt_by_account_once(spark):
+    """The latest contacts are chosen where the stored table's parts are written, without another shuffle between."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = _plan(_review_plan(spark, "account_contact_summary").repartition(parts, "acct_id"))
+    assert plan.index("Window") < plan.index("Exchange")
+
+
 @pytest.mark.parametrize(("name", "pushed"), [("account_agreements", "StringStartsWith(edge_src,ACCT)"), ("attribute_transactions", "StringStartsWith(activity_kind,TXN)"),
                                               ("email_bounce_flag", "StringStartsWith(addr_kind,EMAIL)")])
 def test_filters_on_padded_text_reach_the_scan(spark, name, pushed):
